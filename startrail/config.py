@@ -57,3 +57,16 @@ def source_workspace(spark: SparkSession, source_dir: str, job: str) -> str:
     tag = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
     base = os.path.basename(norm) or "root"
     return f"{warehouse_root(spark)}/{base}-{tag}/{job}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder; when the session names none,
+    one is set inside the warehouse root (never a machine-local folder)."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or warehouse_root(spark) + "/checkpoints"
+    sc.setCheckpointDir(target)
+    return sc.getCheckpointDir()

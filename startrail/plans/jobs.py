@@ -20,6 +20,7 @@ from startrail.operators import hits as H
 from startrail.operators import history as Y
 from startrail.operators import reports as R
 from startrail.operators import trends as T
+from startrail.plans.dashboard import refresh_dashboard
 from startrail.plans.ingest import (
     IngestStores,
     apply_run,
@@ -28,6 +29,7 @@ from startrail.plans.ingest import (
     merge_run,
     replay_raw,
 )
+from startrail.plans.models import build_models
 from startrail.schemas import HISTORY, SNAPSHOT, STAGING, TRENDS
 from startrail.sources.raw import (
     REJECTED_COLUMNS,
@@ -315,6 +317,25 @@ def hits_to_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.read(table.write(trends, key).key)
 
 
+# Model build and dashboard.
+
+def transform_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly build: snapshot layer first, then features, scores, labels and
+    trends written and published as views; returns the labels."""
+    root = workspace(spark, source_dir, "transform_models")
+    models = build_models(spark, _history(spark, source_dir), _staging(spark, source_dir), root,
+                          _now_key())
+    return models["repo_classification"]
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every dashboard figure from one stored report; returns each
+    figure's row count."""
+    root = workspace(spark, source_dir, "dashboard_refresh")
+    return refresh_dashboard(spark, _history(spark, source_dir), _staging(spark, source_dir),
+                             root, _now_key())
+
+
 # Reports.
 
 def _labels(spark, source_dir) -> DataFrame:

@@ -411,14 +411,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY category ORDER BY repo_count DES
       FROM s) WHERE rk <= 10
 """
 
-_PAYLOAD_TYPED = """
+def _payload_typed(src: str) -> str:
+    return f"""
 SELECT *,
   CASE WHEN NOT coalesce(json_valid(payload), false) OR json_type(payload) <> 'OBJECT'
          THEN 'invalid_json'
        WHEN json_type(payload, '$.id') IS NULL OR json_type(payload, '$.id') = 'NULL'
          THEN 'missing_id'
        WHEN json_type(payload, '$.id') NOT IN ('BIGINT', 'UBIGINT') THEN 'bad_id' END AS reason
-FROM raw_repo_payloads
+FROM {src}
 """
 
 
@@ -427,19 +428,23 @@ def _text_field(field: str) -> str:
             f"THEN json_extract_string(payload, '$.{field}') END")
 
 
-PARSED_PAYLOADS_SQL = f"""
+def _parsed(src: str) -> str:
+    return f"""
 SELECT payload_id, CAST(json_extract(payload, '$.id') AS BIGINT) AS repo_id, query_id,
   {_text_field('name')} AS name, {_text_field('description')} AS description,
   {_text_field('language')} AS language,
   CASE WHEN json_type(payload, '$.stargazers_count') IN ('BIGINT', 'UBIGINT')
        THEN CAST(json_extract(payload, '$.stargazers_count') AS BIGINT) END AS stars,
   topic, loaded_at, landed_at
-FROM ({_PAYLOAD_TYPED}) WHERE reason IS NULL
+FROM ({_payload_typed(src)}) WHERE reason IS NULL
 """
 
+
+PARSED_PAYLOADS_SQL = _parsed("raw_repo_payloads")
+
 REJECTED_PAYLOADS_SQL = f"""
-SELECT payload_id, loaded_at, landed_at, payload, reason FROM ({_PAYLOAD_TYPED})
-WHERE reason IS NOT NULL
+SELECT payload_id, loaded_at, landed_at, payload, reason
+FROM ({_payload_typed('raw_repo_payloads')}) WHERE reason IS NOT NULL
 """
 
 LANDED_PAYLOADS_SQL = """
@@ -447,11 +452,15 @@ SELECT payload_id, query_id, topic, loaded_at, landed_at, payload,
   CAST(loaded_at AS DATE) AS load_date FROM raw_repo_payloads
 """
 
-_RUN_OBSERVATIONS = f"""
+def _run_observations(src: str) -> str:
+    return f"""
 SELECT * EXCLUDE (pick) FROM (SELECT *, row_number() OVER (PARTITION BY repo_id, loaded_at
-  ORDER BY query_id, payload_id) AS pick FROM ({PARSED_PAYLOADS_SQL})) WHERE pick = 1
+  ORDER BY query_id, payload_id) AS pick FROM ({_parsed(src)})) WHERE pick = 1
 """
 
+
+_RUN_OBSERVATIONS = _run_observations("raw_repo_payloads")
+
 REPLAYED_RAW_HISTORY_SQL = f"SELECT {_HISTORY_COLS} FROM ({_rebuilt(_RUN_OBSERVATIONS)})"
 
 # The earliest run's accepted payloads, one per repository.
@@ -462,3 +471,13 @@ WHERE loaded_at = (SELECT min(loaded_at) FROM raw_repo_payloads)
 
 DAILY_INGEST_HISTORY_SQL = _merged(
     f"""({_RUN_OBSERVATIONS_ONE_PER_REPO})""", "(SELECT min(loaded_at) FROM raw_repo_payloads)")
+
+# Payload rows that landed before every row of a later run: the rows the
+# stream applies.
+_ON_TIME_PAYLOADS = """(
+  SELECT * FROM raw_repo_payloads r WHERE NOT EXISTS (
+    SELECT 1 FROM raw_repo_payloads o WHERE o.loaded_at > r.loaded_at
+      AND o.landed_at < r.landed_at))"""
+
+STREAMED_HISTORY_SQL = (f"SELECT {_HISTORY_COLS} "
+                        f"FROM ({_rebuilt(_run_observations(_ON_TIME_PAYLOADS))})")

@@ -128,6 +128,22 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.latest() is not None
 
+    def latest_before(self, key: str) -> Version | None:
+        """The committed version with the greatest key below ``key``."""
+        earlier = [v for v in self.versions() if v.key < key]
+        return earlier[-1] if earlier else None
+
+    def read_all(self, upto: str | None = None) -> DataFrame | None:
+        """All committed versions as one table, for tables used as an
+        append-only log (one version per appended batch); None when empty."""
+        versions = [v for v in self.versions() if upto is None or v.key <= upto]
+        if not versions:
+            return None
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*[f"{self.path}/{v.dirname}" for v in versions])
+
 
 class HistoryTable:
     """A Type 2 history kept as append-only closed rows plus open-row versions."""

@@ -45,3 +45,9 @@ def read_source(spark: SparkSession, name: str, path: str,
 def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = True) -> DataFrame:
     """Read input table ``name`` from a folder holding ``<name>.parquet``."""
     return read_source(spark, name, table_path(base_dir, name), strict=strict)
+
+
+def publish_views(models: dict[str, DataFrame]) -> None:
+    """Make every model queryable by name in Spark SQL."""
+    for name, df in models.items():
+        df.createOrReplaceTempView(name)
