@@ -53,13 +53,15 @@ def trends_from_observations(observations: DataFrame) -> DataFrame:
     return _growth(last).select(*TREND_COLUMNS)
 
 
-GROWTH_ORDER = [F.col("star_growth").desc_nulls_last(), F.col("repo_id").asc(),
-                F.col("last_updated").desc()]
+def growth_order() -> list:
+    """Largest star growth first (NULL last), then repo_id, newest first."""
+    return [F.col("star_growth").desc_nulls_last(), F.col("repo_id").asc(),
+            F.col("last_updated").desc()]
 
 
 def rank_by_growth(trends: DataFrame) -> DataFrame:
     """Every trend row with ``growth_rank``: largest star growth first, unknown last."""
-    ranked = rank_rows(trends, GROWTH_ORDER, rank_col="growth_rank")
+    ranked = rank_rows(trends, growth_order(), rank_col="growth_rank")
     return ranked.select("growth_rank", "repo_id", "name", "current_stars", "prev_stars",
                          "star_growth", "growth_pct", "last_updated")
 
