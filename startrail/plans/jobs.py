@@ -9,7 +9,7 @@ was stored.  Every write is a new committed version; nothing is overwritten.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def workspace(spark: SparkSession, source_dir: str, job: str) -> str:
 
 
 def _now_key() -> str:
-    return format_key(datetime.utcnow())
+    return format_key(datetime.now(timezone.utc).replace(tzinfo=None))
 
 
 def _hits(spark, d):

@@ -10,7 +10,7 @@ date, so nothing is deleted and a failed landing leaves the old one readable.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def land_raw(raw: DataFrame, path: str, landing_key: str | None = None) -> list[
     the landed dates.  Landing is one Spark job per date, each written in
     parallel by the executors.
     """
-    key = landing_key or format_key(datetime.utcnow())
+    key = landing_key or format_key(datetime.now(timezone.utc).replace(tzinfo=None))
     landed = with_load_date(raw.select(*RAW_PAYLOADS.fieldNames()))
     # The distinct dates of one delivery: one row per day, so small.
     dates = sorted(r[0] for r in landed.select("load_date").distinct().collect())
