@@ -132,11 +132,16 @@ def query_yield(hits: DataFrame, queries: DataFrame) -> DataFrame:
             .select("query_id", "loaded_at", "query_text", "hit_rows", "repos", "wins"))
 
 
-def approx_repos_per_run(hits: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_repos_per_run(hits: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Estimated distinct repositories per run and topic.
 
-    A HyperLogLog++ sketch per group is merged map-side, so no repository id
-    is shuffled; ``rsd`` 0.005 keeps every estimate well within 2%.
+    One HLL sketch per group is built and merged map-side, so no repository
+    id is shuffled.  Small groups are counted exactly (the sketch keeps a
+    list until it fills); with ``lg_config_k`` 16 the relative standard
+    error of large groups is about 0.4%, so 2% is about five standard errors.
+    Sketches merge, so per-run sketches can be combined later without
+    re-reading hits.
     """
+    sketch = F.hll_sketch_agg("repo_id", lg_config_k)
     return hits.groupBy("loaded_at", "topic").agg(
-        F.approx_count_distinct("repo_id", rsd).cast("bigint").alias("repos_estimate"))
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("repos_estimate"))

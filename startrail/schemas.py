@@ -93,3 +93,17 @@ STAGING_COLUMNS = [f.name for f in STAGING.fields]
 TREND_COLUMNS = [f.name for f in TRENDS.fields]
 # The attributes whose change opens a new history version.
 TRACKED_COLUMNS = ["stars", "description", "language", "topic"]
+
+# Typed search hits parsed from raw payloads.
+PARSED_HITS = T.StructType([
+    T.StructField("payload_id", T.LongType()),
+    T.StructField("repo_id", T.LongType()),
+    T.StructField("query_id", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("language", T.StringType()),
+    T.StructField("stars", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("loaded_at", TS),
+    T.StructField("landed_at", TS),
+])

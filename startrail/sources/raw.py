@@ -80,8 +80,9 @@ def _json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def parse_columns(payload: Column) -> dict[str, Column]:
-    """Typed fields of one payload and the reason it is refused, if any.
+def parse_columns(v: Column, payload: Column) -> dict[str, Column]:
+    """Typed fields of one parsed payload ``v`` (a VARIANT, NULL when the
+    text ``payload`` is not JSON) and the reason it is refused, if any.
 
     ``reason`` is NULL for an accepted payload: one JSON object whose ``id``
     is a JSON integer.  Otherwise it is the first of ``invalid_json``,
@@ -90,25 +91,26 @@ def parse_columns(payload: Column) -> dict[str, Column]:
     unchanged and are NULL when absent, null or not a string; ``stars`` is
     NULL unless ``stargazers_count`` is an integer.
     """
-    v = F.try_parse_json(payload)
     idv = F.variant_get(v, "$.id", "variant")
     id_type = _json_type(idv)
-    reason = (F.when(v.isNull() | ~_json_type(v).startswith("OBJECT"), F.lit(REASON_INVALID_JSON))
+    # Valid JSON whose first token is "{" is an object; this avoids
+    # describing the type of the whole document.
+    is_object = F.regexp_like(payload, F.lit(r"^[ \t\r\n]*\{"))
+    reason = (F.when(v.isNull() | ~is_object, F.lit(REASON_INVALID_JSON))
               .when(idv.isNull() | F.is_variant_null(idv), F.lit(REASON_MISSING_ID))
               .when(id_type != F.lit("BIGINT"), F.lit(REASON_BAD_ID)))
 
-    def text(field: str) -> Column:
+    def typed(field: str, json_type: str, spark_type: str) -> Column:
         fv = F.variant_get(v, f"$.{field}", "variant")
-        return F.when(_json_type(fv) == F.lit("STRING"), F.variant_get(fv, "$", "string"))
+        return F.when(_json_type(fv) == F.lit(json_type), F.variant_get(fv, "$", spark_type))
 
-    sv = F.variant_get(v, "$.stargazers_count", "variant")
     return {
         "reason": reason,
         "repo_id": F.when(id_type == F.lit("BIGINT"), F.variant_get(idv, "$", "bigint")),
-        "name": text("name"),
-        "description": text("description"),
-        "language": text("language"),
-        "stars": F.when(_json_type(sv) == F.lit("BIGINT"), F.variant_get(sv, "$", "bigint")),
+        "name": typed("name", "STRING", "string"),
+        "description": typed("description", "STRING", "string"),
+        "language": typed("language", "STRING", "string"),
+        "stars": typed("stargazers_count", "BIGINT", "bigint"),
     }
 
 
@@ -123,11 +125,11 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     Split with ``accepted`` and ``rejected``; persist the result first when
     both halves are used, so each payload is parsed once.
     """
-    cols = parse_columns(F.col("payload"))
-    return raw.select(
-        "payload_id", "query_id", "topic", "loaded_at", "landed_at", "payload",
-        *[c.alias(n) for n, c in cols.items()],
-    )
+    keep = ["payload_id", "query_id", "topic", "loaded_at", "landed_at", "payload"]
+    # Parsed once per payload in its own projection; every field reads it.
+    with_v = raw.select(*keep, F.try_parse_json("payload").alias("_v"))
+    cols = parse_columns(F.col("_v"), F.col("payload"))
+    return with_v.select(*keep, *[c.alias(n) for n, c in cols.items()])
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

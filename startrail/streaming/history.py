@@ -17,6 +17,7 @@ rewrites nothing, and a run already applied is never applied again.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from startrail.operators.hits import mark_late, run_arrivals
 from startrail.operators.history import merge_open
 from startrail.plans.ingest import IngestStores, ensure_history, merge_run, run_batch
-from startrail.schemas import RAW_PAYLOADS
+from startrail.schemas import PARSED_HITS, RAW_PAYLOADS
 from startrail.sources.raw import PARSED_COLUMNS, REJECTED_COLUMNS, accepted, parse_raw, rejected
 from startrail.sources.store import VersionedTable, format_key
 
@@ -50,7 +51,7 @@ class StreamState:
 
     @property
     def pending(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/pending")
+        return VersionedTable(self.spark, f"{self.root}/pending", PARSED_HITS)
 
     @property
     def late(self) -> VersionedTable:
@@ -79,7 +80,7 @@ def process_batch(state: StreamState, batch: DataFrame, batch_id: int) -> None:
     on_time = marked.where(~F.col("is_late")).drop("is_late")
     parsed = parse_raw(on_time)
     state.ingest.quarantine.write(rejected(parsed), key)
-    state.pending.write(accepted(parsed), key)
+    state.pending.write(accepted(parsed).sortWithinPartitions("loaded_at"), key)
     apply_complete_runs(state)
 
 
@@ -88,11 +89,24 @@ def _unapplied_runs(state: StreamState) -> tuple[DataFrame | None, list]:
     if pending is None:
         return None, []
     latest = state.ingest.history.latest_key()
-    # Distinct run times of the buffer: one per day.
+    if latest is not None:
+        last_run = _key_time(latest)
+        if last_run is not None:
+            # Pushed into the scan: row groups of applied runs are skipped
+            # by their statistics.
+            pending = pending.where(F.col("loaded_at") > F.lit(last_run).cast("timestamp_ntz"))
+    # Distinct run times still buffered: one per day.
     runs = sorted(r[0] for r in pending.select("loaded_at").distinct().collect())
     return pending, [r for r in runs if latest is None or format_key(r) > latest]
 
 
+def _key_time(key: str):
+    try:
+        return datetime.strptime(key, "%Y%m%dT%H%M%S%f")
+    except ValueError:
+        return None
+
+
 def apply_complete_runs(state: StreamState) -> list:
     """Apply, in run order, every buffered run not yet in history that is
     older than the newest run seen so far."""
