@@ -1,5 +1,6 @@
 """Scans, sinks and stores: declared-schema reads, versioned tables, the raw layer, JDBC."""
 
+from startrail.sources.jdbc import read_jdbc
 from startrail.sources.raw import (
     accepted,
     land_raw,
@@ -9,7 +10,7 @@ from startrail.sources.raw import (
     rejected,
 )
 from startrail.sources.store import HistoryTable, VersionedTable
-from startrail.sources.tables import SchemaMismatch, read_source, read_table
+from startrail.sources.tables import SchemaMismatch, publish_views, read_source, read_table
 
 __all__ = [
     "HistoryTable",
@@ -19,6 +20,8 @@ __all__ = [
     "land_raw",
     "landed_paths",
     "parse_raw",
+    "publish_views",
+    "read_jdbc",
     "read_landed",
     "read_source",
     "read_table",
