@@ -219,12 +219,18 @@ def integrity_issues(history: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def previous_version(history: DataFrame) -> DataFrame:
-    """Per repository, the stars of its closed row with the greatest start
-    (ties: the largest stars, NULL lowest)."""
+def previous_versions(history: DataFrame) -> DataFrame:
+    """Per repository, the start and stars of its closed row with the
+    greatest start (ties: the largest stars, NULL lowest)."""
     closed = history.where(F.col("end_date").isNotNull())
     best = closed.groupBy("repo_id").agg(F.max(F.struct("start_date", "stars")).alias("_b"))
-    return best.select("repo_id", F.col("_b.stars").alias("prev_stars"))
+    return best.select("repo_id", F.col("_b.start_date").alias("prev_start"),
+                       F.col("_b.stars").alias("prev_stars"))
+
+
+def previous_version(history: DataFrame) -> DataFrame:
+    """Per repository, the stars of its latest closed version."""
+    return previous_versions(history).select("repo_id", "prev_stars")
 
 
 def stale_current(history: DataFrame, staging: DataFrame) -> DataFrame:

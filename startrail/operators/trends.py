@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startrail.functions.growth import growth_pct, star_growth
-from startrail.operators.history import change_points, previous_version
+from startrail.operators.history import change_points, previous_version, previous_versions
 from startrail.operators.ranking import rank_rows, top_n
 from startrail.schemas import TREND_COLUMNS
 
@@ -86,3 +86,24 @@ def freshness(history: DataFrame) -> DataFrame:
     """When the growth data was last updated: the latest start of an open row."""
     return history.where(F.col("end_date").isNull()).agg(
         F.max("start_date").alias("last_updated"))
+
+
+def star_velocity(history: DataFrame) -> DataFrame:
+    """Stars gained per day between every open version and the latest closed
+    version before it: how fast a repository is moving now, not only how far.
+
+    ``days`` is the time between the two versions' starts; the rate is NULL
+    without a previous version, without stars on either side, or when the
+    starts coincide.
+    """
+    open_rows = history.where(F.col("end_date").isNull()).select(
+        "repo_id", "name", F.col("stars").alias("current_stars"),
+        F.col("start_date").alias("last_updated"))
+    j = open_rows.join(previous_versions(history), "repo_id", "left")
+    micros = F.timestamp_diff("MICROSECOND", F.col("prev_start"), F.col("last_updated"))
+    days = micros.cast("double") / F.lit(86_400_000_000.0)
+    growth = star_growth(F.col("current_stars"), F.col("prev_stars"))
+    return j.select(
+        "repo_id", "name", "current_stars", "prev_stars", growth.alias("star_growth"),
+        "prev_start", "last_updated", days.alias("days"),
+        F.when(days > 0, growth / days).alias("stars_per_day"))

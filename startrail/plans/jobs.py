@@ -390,6 +390,16 @@ def ranked_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.ranked_table(report_by_name(spark, source_dir))
 
 
+def shared_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names that multiply rows in the name-joined report, and by how much."""
+    return R.shared_names(T.repo_trends(_history(spark, source_dir)), _labels(spark, source_dir))
+
+
+def star_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stars per day between every open version and the version before it."""
+    return T.star_velocity(_history(spark, source_dir))
+
+
 def language_topic_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rows per language and ingested topic."""
     return R.language_topic_counts(_history(spark, source_dir))

@@ -481,3 +481,28 @@ _ON_TIME_PAYLOADS = """(
 
 STREAMED_HISTORY_SQL = (f"SELECT {_HISTORY_COLS} "
                         f"FROM ({_rebuilt(_run_observations(_ON_TIME_PAYLOADS))})")
+
+SHARED_NAMES_SQL = f"""
+WITH t AS (SELECT name, count(*) AS trend_rows FROM ({REPO_TRENDS_SQL}) GROUP BY name),
+l AS (SELECT name, count(*) AS label_rows FROM staging_cleaned GROUP BY name)
+SELECT t.name, CAST(t.trend_rows AS BIGINT) AS trend_rows, CAST(l.label_rows AS BIGINT) AS label_rows,
+  CAST(t.trend_rows * l.label_rows AS BIGINT) AS report_rows,
+  CAST(t.trend_rows * l.label_rows - t.trend_rows AS BIGINT) AS extra_rows
+FROM t JOIN l ON t.name IS NOT DISTINCT FROM l.name WHERE l.label_rows > 1
+"""
+
+STAR_VELOCITY_SQL = """
+WITH p AS (SELECT repo_id, start_date AS prev_start, stars AS prev_stars FROM (
+  SELECT repo_id, start_date, stars, row_number() OVER (PARTITION BY repo_id
+    ORDER BY start_date DESC, stars DESC NULLS LAST) AS rn
+  FROM repo_history WHERE end_date IS NOT NULL) WHERE rn = 1),
+o AS (SELECT repo_id, name, stars AS current_stars, start_date AS last_updated
+      FROM repo_history WHERE end_date IS NULL),
+j AS (SELECT o.*, p.prev_stars, p.prev_start,
+        (epoch(o.last_updated) - epoch(p.prev_start)) / 86400.0 AS days
+      FROM o LEFT JOIN p USING (repo_id))
+SELECT repo_id, name, current_stars, prev_stars, current_stars - prev_stars AS star_growth,
+  prev_start, last_updated, days,
+  CASE WHEN days > 0 THEN (current_stars - prev_stars) / days END AS stars_per_day
+FROM j
+"""

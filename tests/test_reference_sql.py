@@ -32,7 +32,8 @@ PAIRS = {
     "repo_trends": R.REPO_TRENDS_SQL, "rank_by_growth": R.GROWTH_RANKING_SQL,
     "hits_to_trends": R.LATEST_GROWTH_FROM_HITS_SQL, "trends_as_of": R.TRENDS_AS_OF_SQL,
     "top_starred": R.TOP_STARRED_SQL, "top_history": R.TOP_HISTORY_SQL,
-    "freshness": R.FRESHNESS_SQL,
+    "freshness": R.FRESHNESS_SQL, "shared_names": R.SHARED_NAMES_SQL,
+    "star_velocity": R.STAR_VELOCITY_SQL,
 }
 
 

@@ -142,3 +142,18 @@ def test_trends_as_of(spark):
          (1, "a", None, None, 9, "DE", "f", D3, None, True)], empty_history(spark).schema)
     got = [tuple(r) for r in T.trends_as_of(h, ts).collect()]
     assert got == [(1, "a", "DE", 8, 5, 3, __import__("decimal").Decimal("60.00"), D2)]
+
+
+def test_shared_names_explain_the_name_join(setup):
+    _, trends, labels, _ = setup
+    shared = R.shared_names(trends, labels).collect()
+    assert [(r.name, r.trend_rows, r.label_rows, r.extra_rows) for r in shared] == [("alpha", 2, 2, 2)]
+    extra = sum(r.extra_rows for r in shared)
+    assert R.report(trends, labels, "name").count() - trends.count() == extra
+
+
+def test_star_velocity(setup):
+    h, *_ = setup
+    got = {r.repo_id: (r.days, r.stars_per_day) for r in T.star_velocity(h).collect()}
+    assert got[7] == (1.0, 30.0) and got[1] == (1.0, 11.0)
+    assert got[3] == (None, None) and got[8] == (None, None)
