@@ -70,11 +70,12 @@ def detect_changes(staged: DataFrame, history: DataFrame) -> DataFrame:
     return per_row.select("repo_id", change.alias("change"))
 
 
-def merge_open(open_rows: DataFrame, batch: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
+def merge_parts(open_rows: DataFrame, batch: DataFrame, run_ts) -> DataFrame:
     """Merge one batch (one row per repo_id) into the open history rows at ``run_ts``.
 
-    Returns ``(newly_closed, open_after)``.  Open rows whose repository is in
-    the batch with another fingerprint close at ``run_ts``; batch rows whose
+    Returns the rows after the merge tagged ``part``: 'closed' for the rows
+    the merge closed, 'open' for every open row.  Open rows whose repository
+    is in the batch with another fingerprint close at ``run_ts``; batch rows whose
     repository has no open row with their fingerprint open a version.  Only
     open rows take part: closed history never enters the merge.  Open rows
     and batch rows meet in one shuffle on ``repo_id`` and are resolved with
@@ -92,13 +93,24 @@ def merge_open(open_rows: DataFrame, batch: DataFrame, run_ts) -> tuple[DataFram
     u = u.withColumn("_matched", F.max(
         (~F.col("_is_b") & (F.col("fingerprint") == F.col("_bfp"))).cast("int")).over(per_repo))
     is_open = ~F.col("_is_b")
-    closes = F.col("_bfp").isNotNull() & (F.col("fingerprint") != F.col("_bfp"))
-    newly_closed = (u.where(is_open & closes)
-                    .withColumn("end_date", t).withColumn("is_current", F.lit(False))
-                    .select(*HISTORY_COLUMNS))
-    kept = u.where(is_open & ~closes).select(*HISTORY_COLUMNS)
-    inserted = u.where(F.col("_is_b") & (F.col("_matched") == 0)).select(*HISTORY_COLUMNS)
-    return newly_closed, kept.unionByName(inserted)
+    closes = is_open & F.col("_bfp").isNotNull() & (F.col("fingerprint") != F.col("_bfp"))
+    keeps = (is_open & ~closes) | (F.col("_is_b") & (F.col("_matched") == 0))
+    closed_value = {"end_date": t, "is_current": F.lit(False)}
+
+    def after(c: str) -> Column:
+        if c in closed_value:
+            return F.when(closes, closed_value[c]).otherwise(F.col(c)).alias(c)
+        return F.col(c)
+
+    part = F.when(closes, F.lit("closed")).otherwise(F.lit("open")).alias("part")
+    return u.where(closes | keeps).select(*[after(c) for c in HISTORY_COLUMNS], part)
+
+
+def merge_open(open_rows: DataFrame, batch: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
+    """``merge_parts`` split into ``(newly_closed, open_after)``."""
+    merged = merge_parts(open_rows, batch, run_ts)
+    return (merged.where(F.col("part") == "closed").drop("part"),
+            merged.where(F.col("part") == "open").drop("part"))
 
 
 def scd2_merge(history: DataFrame, batch: DataFrame, run_ts) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from startrail.functions.fingerprint import fingerprint
 from startrail.operators.hits import first_per_key
-from startrail.operators.history import merge_open, recompute_fingerprints, replay_history
+from startrail.operators.history import merge_parts, recompute_fingerprints, replay_history
 from startrail.schemas import HISTORY, STAGING, STAGING_COLUMNS, TRACKED_COLUMNS
 from startrail.sources.raw import accepted, land_raw, parse_raw, read_landed, rejected
 from startrail.sources.store import HistoryTable, VersionedTable, format_key
@@ -83,8 +83,7 @@ def merge_run(stores: IngestStores, batch: DataFrame, run_ts) -> bool:
     if latest is not None and key <= latest:
         return False
     _, open_rows = stores.history.read_parts()
-    newly_closed, open_after = merge_open(open_rows, batch, run_ts)
-    stores.history.write(newly_closed, open_after, key)
+    stores.history.write_parts(merge_parts(open_rows, batch, run_ts), key)
     return True
 
 

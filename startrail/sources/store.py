@@ -7,10 +7,9 @@ overwritten, so a job that dies mid-write leaves the previous version
 readable, and a rerun that finds its key already committed does nothing.
 
 ``HistoryTable`` stores a Type 2 history in two parts: rows that are closed
-(``is_current`` false) are append-only, one directory per version holding the
-rows that version closed; the open rows are stored in full per version.  A
-merge therefore reads and rewrites only the open rows, however long the
-closed history grows.
+(``is_current`` false) are append-only, each version holding only the rows
+it closed; the open rows are stored in full per version.  A merge therefore
+reads and rewrites only the open rows, however long the closed history grows.
 """
 
 from __future__ import annotations
@@ -146,47 +145,59 @@ class VersionedTable:
 
 
 class HistoryTable:
-    """A Type 2 history kept as append-only closed rows plus open-row versions."""
+    """A Type 2 history kept as append-only closed rows plus open-row versions.
+
+    Each version is one committed directory with two parts, ``part=closed``
+    (the rows this version closed) and ``part=open`` (all open rows), written
+    by one job, so a version appears whole or not at all.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.open = VersionedTable(spark, f"{self.path}/open", schema)
+        self.table = VersionedTable(spark, self.path)
 
     def versions(self) -> list[Version]:
-        return self.open.versions()
+        return self.table.versions()
 
     def latest_key(self) -> str | None:
-        v = self.open.latest()
+        v = self.table.latest()
         return v.key if v else None
 
     def exists(self) -> bool:
-        return self.open.exists()
-
-    def write(self, newly_closed: DataFrame, open_rows: DataFrame, key: str,
-              base: bool = False) -> Version:
-        """Commit a version: the rows this version closed, then all open rows.
-
-        The open part's commit marker is written last, so a version whose
-        open part is missing is invisible and its closed part is ignored.
-        A ``base`` version holds the whole history: readers ignore the
-        closed parts of earlier versions.
-        """
-        existing = self.open.find(key)
+        return self.table.exists()
+
+    def write_parts(self, parts: DataFrame, key: str, base: bool = False) -> Version:
+        """Commit a version from history rows tagged ``part`` = 'closed' (rows
+        this version closed, or every closed row of a ``base`` version) or
+        'open' (every open row).  A ``base`` version holds the whole history:
+        readers ignore the versions before it.  A committed key is kept."""
+        existing = self.table.find(key)
         if existing:
             return existing
         version = Version(key, ("base" if base else "") + uuid.uuid4().hex[:12])
-        _write(newly_closed.select(self.schema.fieldNames()),
-               f"{self.path}/closed/{version.dirname}")
-        _write(open_rows.select(self.schema.fieldNames()),
-               f"{self.path}/open/{version.dirname}")
+        _write(parts.select(*self.schema.fieldNames(), "part"),
+               f"{self.path}/{version.dirname}", partition_by=["part"])
         return version
 
+    def write(self, newly_closed: DataFrame, open_rows: DataFrame, key: str,
+              base: bool = False) -> Version:
+        """Commit a version from the rows it closed and all open rows."""
+        parts = (newly_closed.select(*self.schema.fieldNames()).withColumn("part", F.lit("closed"))
+                 .unionByName(open_rows.select(*self.schema.fieldNames())
+                              .withColumn("part", F.lit("open"))))
+        return self.write_parts(parts, key, base)
+
     def write_full(self, history: DataFrame, key: str) -> Version:
-        """Commit a whole history as one version (an import or a rebuild)."""
+        """Commit a whole history as one base version (an import or a rebuild)."""
         current = F.coalesce(F.col("is_current"), F.lit(False))
-        return self.write(history.where(~current), history.where(current), key, base=True)
+        parts = history.withColumn("part", F.when(current, "open").otherwise("closed"))
+        return self.write_parts(parts, key, base=True)
+
+    def _part(self, version: Version, part: str) -> str | None:
+        path = f"{self.path}/{version.dirname}/part={part}"
+        return path if path_exists(self.spark, path) else None
 
     def read_parts(self, key: str | None = None) -> tuple[DataFrame, DataFrame]:
         """(closed rows, open rows) as of version ``key`` (default: latest)."""
@@ -199,9 +210,11 @@ class HistoryTable:
         bases = [i for i, v in enumerate(versions) if v.attempt.startswith("base")]
         versions = versions[bases[-1]:] if bases else versions
         reader = self.spark.read.schema(self.schema)
-        closed_paths = [f"{self.path}/closed/{v.dirname}" for v in versions]
-        closed = reader.parquet(*closed_paths)
-        open_rows = reader.parquet(f"{self.path}/open/{target.dirname}")
+        empty = self.spark.createDataFrame([], self.schema)
+        closed_paths = [p for p in (self._part(v, "closed") for v in versions) if p]
+        closed = reader.parquet(*closed_paths) if closed_paths else empty
+        open_path = self._part(target, "open")
+        open_rows = reader.parquet(open_path) if open_path else empty
         return closed, open_rows
 
     def read(self, key: str | None = None) -> DataFrame:
