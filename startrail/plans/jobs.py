@@ -27,6 +27,7 @@ from startrail.plans.ingest import (
     catch_up,
     ensure_history,
     merge_run,
+    quarantine_and_accept,
     replay_raw,
 )
 from startrail.plans.models import build_models
@@ -237,11 +238,8 @@ def land_raw_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed hits of the accepted payloads; refused ones are quarantined."""
-    parsed = parse_raw(_raw(spark, source_dir))
-    quarantine = VersionedTable(spark, workspace(spark, source_dir, "parse_payloads")
-                                + "/quarantine")
-    quarantine.write(rejected(parsed), _now_key())
-    return accepted(parsed)
+    stores = IngestStores(spark, workspace(spark, source_dir, "parse_payloads"))
+    return quarantine_and_accept(stores, _raw(spark, source_dir), _now_key())
 
 
 def rejected_payloads(spark: SparkSession, source_dir: str) -> DataFrame:

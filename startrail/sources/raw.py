@@ -125,7 +125,7 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     Split with ``accepted`` and ``rejected``; persist the result first when
     both halves are used, so each payload is parsed once.
     """
-    keep = ["payload_id", "query_id", "topic", "loaded_at", "landed_at", "payload"]
+    keep = [c for c in raw.columns if c != "load_date"]
     # Parsed once per payload in its own projection; every field reads it.
     with_v = raw.select(*keep, F.try_parse_json("payload").alias("_v"))
     cols = parse_columns(F.col("_v"), F.col("payload"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,12 +76,14 @@ def process_batch(state: StreamState, batch: DataFrame, batch_id: int) -> None:
             .groupBy("loaded_at").agg(F.min("first_landed").alias("first_landed")))
     state.arrivals.write(seen, key)
     arrivals = run_arrivals(state.arrivals.read(key).withColumnRenamed("first_landed", "landed_at"))
-    marked = mark_late(rows, arrivals)
-    state.late.write(marked.where(F.col("is_late")).drop("is_late"), key)
-    on_time = marked.where(~F.col("is_late")).drop("is_late")
-    parsed = parse_raw(on_time)
+    # One micro-batch feeds three writes: parse it once.
+    marked = parse_raw(mark_late(rows, arrivals)).persist(StorageLevel.MEMORY_AND_DISK)
+    late = marked.where(F.col("is_late"))
+    state.late.write(late.select(*RAW_PAYLOADS.fieldNames()), key)
+    parsed = marked.where(~F.col("is_late"))
     state.ingest.quarantine.write(rejected(parsed), key)
     state.pending.write(accepted(parsed).sortWithinPartitions("loaded_at"), key)
+    marked.unpersist()
     apply_complete_runs(state)
 
 
@@ -117,9 +120,7 @@ def apply_complete_runs(state: StreamState) -> list:
     applied = []
     for run_ts in runs:
         hits = pending.where(F.col("loaded_at") == F.lit(run_ts).cast("timestamp_ntz"))
-        batch = run_batch(hits.select(*PARSED_COLUMNS))
-        state.ingest.staging.write(batch, format_key(run_ts))
-        if merge_run(state.ingest, state.ingest.staging.read(format_key(run_ts)), run_ts):
+        if merge_run(state.ingest, run_batch(hits.select(*PARSED_COLUMNS)), run_ts):
             applied.append(run_ts)
     return applied
 
