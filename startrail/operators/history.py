@@ -46,6 +46,12 @@ def current_repos(history: DataFrame) -> DataFrame:
     return cur.select(*STAGING_COLUMNS)
 
 
+def versions(df: DataFrame, is_open: bool, end_col: str = "end_date") -> DataFrame:
+    """Open versions (no end) or closed ones, by the end column, not the flag."""
+    end = F.col(end_col)
+    return df.where(end.isNull() if is_open else end.isNotNull())
+
+
 def as_of(history: DataFrame, ts) -> DataFrame:
     """Every history row valid at ``ts``; intervals are half-open."""
     t = F.lit(ts).cast("timestamp_ntz")
@@ -231,18 +237,25 @@ def integrity_issues(history: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def previous_versions(history: DataFrame) -> DataFrame:
+def previous_versions(history: DataFrame, start_col: str = "start_date",
+                      end_col: str = "end_date") -> DataFrame:
     """Per repository, the start and stars of its closed row with the
-    greatest start (ties: the largest stars, NULL lowest)."""
-    closed = history.where(F.col("end_date").isNotNull())
-    best = closed.groupBy("repo_id").agg(F.max(F.struct("start_date", "stars")).alias("_b"))
-    return best.select("repo_id", F.col("_b.start_date").alias("prev_start"),
+    greatest start (ties: the largest stars, NULL lowest).
+
+    ``start_col``/``end_col`` name the validity columns, so the same
+    operator runs over the snapshot layer (``dbt_valid_from``/``dbt_valid_to``).
+    """
+    closed = versions(history, is_open=False, end_col=end_col)
+    best = closed.groupBy("repo_id").agg(
+        F.max(F.struct(F.col(start_col).alias("s"), F.col("stars"))).alias("_b"))
+    return best.select("repo_id", F.col("_b.s").alias("prev_start"),
                        F.col("_b.stars").alias("prev_stars"))
 
 
-def previous_version(history: DataFrame) -> DataFrame:
+def previous_version(history: DataFrame, start_col: str = "start_date",
+                     end_col: str = "end_date") -> DataFrame:
     """Per repository, the stars of its latest closed version."""
-    return previous_versions(history).select("repo_id", "prev_stars")
+    return previous_versions(history, start_col, end_col).select("repo_id", "prev_stars")
 
 
 def stale_current(history: DataFrame, staging: DataFrame) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startrail.functions.growth import growth_pct, star_growth
-from startrail.operators.history import change_points, previous_version, previous_versions
+from startrail.operators.history import (
+    change_points,
+    previous_version,
+    previous_versions,
+    versions,
+)
 from startrail.operators.ranking import rank_rows, top_n
 from startrail.schemas import TREND_COLUMNS
 
@@ -20,17 +25,21 @@ def _growth(df: DataFrame) -> DataFrame:
     )
 
 
-def repo_trends(history: DataFrame) -> DataFrame:
-    """One row per open version (``end_date`` NULL), repeats kept: current
-    stars, the stars of the latest closed version, growth and percent.
+def repo_trends(history: DataFrame, start_col: str = "start_date",
+                end_col: str = "end_date") -> DataFrame:
+    """One row per open version (no end), repeats kept: current stars, the
+    stars of the latest closed version, growth and percent.
 
     Growth is version over version: a description edit alone gives 0, and a
-    repository with one version has NULL growth.
+    repository with one version has NULL growth.  ``start_col``/``end_col``
+    name the validity columns: the history's by default, or the snapshot
+    layer's (``dbt_valid_from``/``dbt_valid_to``).
     """
-    open_rows = history.where(F.col("end_date").isNull()).select(
+    open_rows = versions(history, is_open=True, end_col=end_col).select(
         "repo_id", "name", "topic", F.col("stars").alias("current_stars"),
-        F.col("start_date").alias("last_updated"))
-    return _growth(open_rows.join(previous_version(history), "repo_id", "left"))
+        F.col(start_col).alias("last_updated"))
+    prev = previous_version(history, start_col, end_col)
+    return _growth(open_rows.join(prev, "repo_id", "left"))
 
 
 def trends_as_of(history: DataFrame, ts) -> DataFrame:

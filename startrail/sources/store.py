@@ -220,3 +220,19 @@ class HistoryTable:
     def read(self, key: str | None = None) -> DataFrame:
         closed, open_rows = self.read_parts(key)
         return closed.unionByName(open_rows)
+
+
+def full_refresh(df: DataFrame, path: str, key: str, schema: StructType | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` as version ``key`` and
+    return the stored rows.  Rerunning with the same key keeps what was
+    committed first, so a retried refresh is harmless."""
+    table = VersionedTable(df.sparkSession, path, schema)
+    return table.read(table.write(df, key).key)
+
+
+def write_history(history: DataFrame, path: str, key: str, schema: StructType) -> DataFrame:
+    """Persist a whole Type 2 history as a base version of the history table
+    at ``path`` and return the stored rows."""
+    table = HistoryTable(history.sparkSession, path, schema)
+    table.write_full(history, key)
+    return table.read(key)

@@ -85,10 +85,10 @@ def test_snapshot_of_day_one_and_three_only(spark):
         h = spark.createDataFrame(Y.scd2_merge(h, day_batch(spark, day), ts).collect(), h.schema)
     snap = Y.snapshot(h)
     assert snap.where("repo_id = 10").count() == 1
-    renamed = snap.withColumnRenamed("dbt_valid_from", "start_date").withColumnRenamed(
-        "dbt_valid_to", "end_date").withColumn("is_current", F.col("end_date").isNull())
-    prev = dict(T.repo_trends(renamed).select("repo_id", "prev_stars").collect())
+    trends = T.repo_trends(snap, start_col="dbt_valid_from", end_col="dbt_valid_to")
+    prev = dict(trends.select("repo_id", "prev_stars").collect())
     assert prev[1] == 100
+    assert Y.versions(snap, is_open=True, end_col="dbt_valid_to").count() == 10
 
 
 def random_history(spark, seed, repos=12, runs=8):
