@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from startrail.functions.fingerprint import fingerprint
+from startrail.functions.timestamps import ntz
 from startrail.schemas import HISTORY_COLUMNS, STAGING_COLUMNS, TRACKED_COLUMNS
 
 VERSION_ATTRS = ["name", "description", "language", "stars", "topic"]
@@ -54,7 +55,7 @@ def versions(df: DataFrame, is_open: bool, end_col: str = "end_date") -> DataFra
 
 def as_of(history: DataFrame, ts) -> DataFrame:
     """Every history row valid at ``ts``; intervals are half-open."""
-    t = F.lit(ts).cast("timestamp_ntz")
+    t = ntz(ts)
     valid = (F.col("start_date") <= t) & (F.col("end_date").isNull() | (t < F.col("end_date")))
     return history.where(valid).select("repo_id", "name", "description", "language", "stars",
                                        "topic", "start_date")
@@ -87,7 +88,7 @@ def merge_parts(open_rows: DataFrame, batch: DataFrame, run_ts) -> DataFrame:
     and batch rows meet in one shuffle on ``repo_id`` and are resolved with
     per-repository window aggregates, without a join.
     """
-    t = F.lit(run_ts).cast("timestamp_ntz")
+    t = ntz(run_ts)
     o = open_rows.select(*HISTORY_COLUMNS).withColumn("_is_b", F.lit(False))
     b = batch.select(
         "repo_id", *VERSION_ATTRS, fingerprint(TRACKED_COLUMNS).alias("fingerprint"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from startrail.functions.fingerprint import fingerprint
+from startrail.functions.timestamps import ntz
 from startrail.schemas import STAGING_COLUMNS, TRACKED_COLUMNS
 
 
@@ -59,7 +60,7 @@ def latest_run(hits: DataFrame):
 def stage_run(hits: DataFrame, run_ts) -> DataFrame:
     """The staging rows of one run: one fingerprinted row per repository,
     taken from its lowest query id."""
-    run = hits.where(F.col("loaded_at") == F.lit(run_ts))
+    run = hits.where(F.col("loaded_at") == ntz(run_ts))
     return (dedupe_hits(run)
             .withColumn("fingerprint", fingerprint(TRACKED_COLUMNS))
             .select(*STAGING_COLUMNS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startrail.functions.growth import growth_pct, star_growth
+from startrail.functions.timestamps import ntz
 from startrail.operators.history import (
     change_points,
     previous_version,
@@ -45,7 +46,7 @@ def repo_trends(history: DataFrame, start_col: str = "start_date",
 def trends_as_of(history: DataFrame, ts) -> DataFrame:
     """The growth report as it stood at ``ts``: only rows started by then
     count, and a row open at ``ts`` may have closed since."""
-    t = F.lit(ts).cast("timestamp_ntz")
+    t = ntz(ts)
     seen = history.where(F.col("start_date") <= t)
     then = seen.withColumn(
         "end_date", F.when(F.col("end_date") <= t, F.col("end_date")))

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startrail.functions.fingerprint import fingerprint
-from startrail.operators.hits import first_per_key
+from startrail.functions.timestamps import ntz
 from startrail.operators.history import merge_parts, recompute_fingerprints, replay_history
+from startrail.operators.hits import first_per_key
 from startrail.schemas import HISTORY, STAGING, STAGING_COLUMNS, TRACKED_COLUMNS
 from startrail.sources.raw import accepted, land_raw, parse_raw, read_landed, rejected
 from startrail.sources.store import HistoryTable, VersionedTable, format_key
@@ -98,7 +99,7 @@ def apply_run(stores: IngestStores, raw: DataFrame, run_ts) -> bool:
     latest = stores.history.latest_key()
     if latest is not None and key <= latest:
         return False
-    t = F.lit(run_ts).cast("timestamp_ntz")
+    t = ntz(run_ts)
     land_raw(raw.where(F.col("loaded_at") == t), stores.raw_path, landing_key=key)
     landed = read_landed(stores.spark, stores.raw_path).where(F.col("loaded_at") == t)
     hits = quarantine_and_accept(stores, landed, key)
@@ -110,7 +111,7 @@ def pending_runs(raw: DataFrame, after) -> list:
     """Distinct run times of ``raw`` later than ``after``, in order (one per day)."""
     runs = raw.select("loaded_at").distinct()
     if after is not None:
-        runs = runs.where(F.col("loaded_at") > F.lit(after).cast("timestamp_ntz"))
+        runs = runs.where(F.col("loaded_at") > ntz(after))
     return sorted(r[0] for r in runs.collect())
 
 

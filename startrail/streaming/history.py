@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from startrail.operators.hits import mark_late, run_arrivals
+from startrail.functions.timestamps import ntz
 from startrail.operators.history import merge_open
+from startrail.operators.hits import mark_late, run_arrivals
 from startrail.plans.ingest import IngestStores, ensure_history, merge_run, run_batch
 from startrail.schemas import PARSED_HITS, RAW_PAYLOADS
 from startrail.sources.raw import PARSED_COLUMNS, REJECTED_COLUMNS, accepted, parse_raw, rejected
@@ -97,7 +98,7 @@ def _unapplied_runs(state: StreamState) -> tuple[DataFrame | None, list]:
         if last_run is not None:
             # Pushed into the scan: row groups of applied runs are skipped
             # by their statistics.
-            pending = pending.where(F.col("loaded_at") > F.lit(last_run).cast("timestamp_ntz"))
+            pending = pending.where(F.col("loaded_at") > ntz(last_run))
     # Distinct run times still buffered: one per day.
     runs = sorted(r[0] for r in pending.select("loaded_at").distinct().collect())
     return pending, [r for r in runs if latest is None or format_key(r) > latest]
@@ -119,7 +120,7 @@ def apply_complete_runs(state: StreamState) -> list:
         runs = [r for r in runs if r < newest_seen]
     applied = []
     for run_ts in runs:
-        hits = pending.where(F.col("loaded_at") == F.lit(run_ts).cast("timestamp_ntz"))
+        hits = pending.where(F.col("loaded_at") == ntz(run_ts))
         if merge_run(state.ingest, run_batch(hits.select(*PARSED_COLUMNS)), run_ts):
             applied.append(run_ts)
     return applied
@@ -153,7 +154,7 @@ def current_history(state: StreamState) -> DataFrame:
     closed, open_rows = state.ingest.history.read_parts()
     pending, runs = _unapplied_runs(state)
     for run_ts in runs:
-        hits = pending.where(F.col("loaded_at") == F.lit(run_ts).cast("timestamp_ntz"))
+        hits = pending.where(F.col("loaded_at") == ntz(run_ts))
         newly_closed, open_rows = merge_open(open_rows, run_batch(hits.select(*PARSED_COLUMNS)),
                                              run_ts)
         closed = closed.unionByName(newly_closed)
