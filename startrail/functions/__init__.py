@@ -13,6 +13,7 @@ from startrail.functions.keywords import (
     score_columns,
     search_text,
 )
+from startrail.functions.timestamps import ntz
 
 __all__ = [
     "CLASSIFY_LABELS",
@@ -24,6 +25,7 @@ __all__ = [
     "fingerprint",
     "flag_columns",
     "growth_pct",
+    "ntz",
     "score_columns",
     "search_text",
     "star_growth",
