@@ -195,6 +195,20 @@ class HistoryTable:
         parts = history.withColumn("part", F.when(current, "open").otherwise("closed"))
         return self.write_parts(parts, key, base=True)
 
+    def compact(self, key: str) -> Version:
+        """Fold every version up to the latest into one base version ``key``.
+
+        Readers then list one directory instead of one per applied run; the
+        rows are unchanged.  ``key`` must sort after the latest key, and a
+        committed key is kept as is.
+        """
+        latest = self.latest_key()
+        if latest is not None and key < latest:
+            raise ValueError(f"compaction key {key} sorts before the latest version {latest}")
+        if latest == key:
+            return self.table.find(key)
+        return self.write_full(self.read(), key)
+
     def _part(self, version: Version, part: str) -> str | None:
         path = f"{self.path}/{version.dirname}/part={part}"
         return path if path_exists(self.spark, path) else None

@@ -82,3 +82,22 @@ def test_history_table_rebuild_hides_older_closed_rows(spark, scratch):
     rebuilt = replay_history(day_batch(spark, 0))
     table.write_full(rebuilt, "003")
     assert table.read().count() == 9
+
+
+def test_history_compaction_keeps_rows_and_merges_continue(spark, scratch):
+    from collections import Counter
+
+    from helpers import day_batch, empty_history
+    from startrail.operators.history import merge_parts
+
+    table = HistoryTable(spark, f"{scratch}/h", empty_history(spark).schema)
+    table.write_full(empty_history(spark), "000")
+    for day, key in [(0, "001"), (1, "002")]:
+        _, open_rows = table.read_parts()
+        table.write_parts(merge_parts(open_rows, day_batch(spark, day), datetime(2024, 1, 1 + day)), key)
+    before = Counter(map(tuple, table.read().collect()))
+    table.compact("002a")
+    assert Counter(map(tuple, table.read().collect())) == before
+    _, open_rows = table.read_parts()
+    table.write_parts(merge_parts(open_rows, day_batch(spark, 2), datetime(2024, 1, 3)), "003")
+    assert table.read().count() == 21
