@@ -22,10 +22,11 @@ from startrail.schemas import HISTORY_COLUMNS, STAGING_COLUMNS, TRACKED_COLUMNS
 VERSION_ATTRS = ["name", "description", "language", "stars", "topic"]
 
 
-def _same(cols: Sequence[str], left: str = "", right: str = "_p_") -> Column:
+def _same(cols: Sequence[str]) -> Column:
+    """Every column equals its ``_p_`` (previous) counterpart, NULL equal to NULL."""
     out = None
     for c in cols:
-        t = F.col(f"{left}{c}").eqNullSafe(F.col(f"{right}{c}"))
+        t = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
         out = t if out is None else out & t
     return out
 
