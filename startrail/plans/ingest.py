@@ -100,7 +100,8 @@ def apply_run(stores: IngestStores, raw: DataFrame, run_ts) -> bool:
     if latest is not None and key <= latest:
         return False
     t = ntz(run_ts)
-    land_raw(raw.where(F.col("loaded_at") == t), stores.raw_path, landing_key=key)
+    land_raw(raw.where(F.col("loaded_at") == t), stores.raw_path, landing_key=key,
+             dates=[run_ts.date()])
     landed = read_landed(stores.spark, stores.raw_path).where(F.col("loaded_at") == t)
     hits = quarantine_and_accept(stores, landed, key)
     stores.staging.write(run_batch(hits), key)

@@ -31,18 +31,22 @@ def with_load_date(raw: DataFrame) -> DataFrame:
     return raw.withColumn("load_date", F.to_date("loaded_at"))
 
 
-def land_raw(raw: DataFrame, path: str, landing_key: str | None = None) -> list[str]:
+def land_raw(raw: DataFrame, path: str, landing_key: str | None = None,
+             dates: list | None = None) -> list[str]:
     """Land payloads unchanged under ``path``, partitioned by load date.
 
     Every date present in ``raw`` gets a new committed landing holding exactly
     the input rows of that date; dates not in ``raw`` are untouched.  Returns
     the landed dates.  Landing is one Spark job per date, each written in
-    parallel by the executors.
+    parallel by the executors.  ``dates`` may name the load dates present
+    when the caller knows them (one run lands on one date), which saves a
+    job to find them.
     """
     key = landing_key or format_key(datetime.now(timezone.utc).replace(tzinfo=None))
     landed = with_load_date(raw.select(*RAW_PAYLOADS.fieldNames()))
-    # The distinct dates of one delivery: one row per day, so small.
-    dates = sorted(r[0] for r in landed.select("load_date").distinct().collect())
+    if dates is None:
+        # The distinct dates of one delivery: one row per day, so small.
+        dates = sorted(r[0] for r in landed.select("load_date").distinct().collect())
     for d in dates:
         target = f"{path.rstrip('/')}/load_date={d.isoformat()}/{_LANDING}{key}-{uuid.uuid4().hex[:12]}"
         (landed.where(F.col("load_date") == F.lit(d)).drop("load_date")
