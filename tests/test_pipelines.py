@@ -70,3 +70,26 @@ def test_rebuild_equals_extend_of_empty_history(spark, source):
     obs = dedupe_hits(read_table(spark, source, "search_hits"))
     empty = spark.createDataFrame([], read_table(spark, source, "repo_history").schema)
     assert bag(Y.extend_history(empty, obs)) == bag(Y.replay_history(obs))
+
+
+def test_model_build_publishes_views_and_reruns_the_same(spark, source):
+    first = bag(jobs.transform_models(spark, source))
+    views = {name: bag(spark.table(name)) for name in
+             ("repo_history_snapshot", "repo_features", "repo_scoring", "repo_classification",
+              "repo_trends")}
+    assert bag(jobs.transform_models(spark, source)) == first
+    for name, rows in views.items():
+        assert bag(spark.table(name)) == rows, name
+    assert views["repo_classification"] == bag(jobs.classify_repos(spark, source))
+    assert views["repo_trends"] == bag(jobs.repo_trends(spark, source))
+    assert views["repo_history_snapshot"] == bag(
+        Y.snapshot(read_table(spark, source, "repo_history")))
+
+
+def test_dashboard_refresh_counts_every_figure(spark, source):
+    got = dict(jobs.dashboard_refresh(spark, source).collect())
+    assert got["kpis"] == 8
+    assert got["freshness"] == 1
+    assert got["ranked_table"] == jobs.ranked_table(spark, source).count()
+    assert got["top_growth"] == jobs.top_growth(spark, source).count()
+    assert got["category_split"] == jobs.category_split(spark, source).count()
