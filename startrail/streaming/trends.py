@@ -1,7 +1,7 @@
 """Keeping the star-growth report current while search hits stream in.
 
-Each micro-batch appends its hits to a log and recomputes the growth of the
-repositories it touched from all their logged hits, so rows arriving late,
+Each micro-batch appends its hits (one per repository and run) to a log and
+recomputes the growth of the repositories it touched from all their logged hits, so rows arriving late,
 even a whole run landed after later runs, take their place in run order.
 The report is written as a new version per micro-batch: the previous rows
 of untouched repositories plus the recomputed ones.  Writes are keyed by
@@ -26,7 +26,10 @@ def _tables(spark: SparkSession, root: str) -> tuple[VersionedTable, VersionedTa
 def process_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     key = format_key(batch_id)
     hits_log, trends = _tables(spark, root)
-    hits_log.write(batch.select(*SEARCH_HITS.fieldNames()), key)
+    # Only each micro-batch's winner per repository and run is logged: the
+    # lowest query id overall is the lowest among the batches' winners.
+    hits_log.write(dedupe_hits(batch.select(*SEARCH_HITS.fieldNames()))
+                   .select(*SEARCH_HITS.fieldNames()), key)
     touched = hits_log.read(key).select("repo_id").distinct()
     history = hits_log.read_all(upto=key).join(touched, "repo_id", "left_semi")
     fresh = trends_from_observations(dedupe_hits(history))
