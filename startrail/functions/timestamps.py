@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 def ntz(value) -> Column:
     """A TIMESTAMP_NTZ literal from a datetime, ISO text or a Column."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     if isinstance(value, datetime):

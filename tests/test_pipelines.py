@@ -93,3 +93,19 @@ def test_dashboard_refresh_counts_every_figure(spark, source):
     assert got["ranked_table"] == jobs.ranked_table(spark, source).count()
     assert got["top_growth"] == jobs.top_growth(spark, source).count()
     assert got["category_split"] == jobs.category_split(spark, source).count()
+
+
+def test_every_job_runs_over_empty_tables(spark, source, scratch):
+    from startrail.schemas import TABLES
+
+    for name in TABLES:
+        read_table(spark, source, name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    names = [n for n in jobs.__all__ if callable(getattr(jobs, n))
+             and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__ and n != "workspace"]
+    assert len(names) > 40
+    for name in names:
+        df = getattr(jobs, name)(spark, scratch)
+        assert df.count() >= 0, name
+    assert jobs.freshness(spark, scratch).first()[0] is None
+    kp = jobs.kpis(spark, scratch).collect()
+    assert len(kp) == 8 and all(r.rows_tracked == 0 and r.total_stars == 0 for r in kp)
