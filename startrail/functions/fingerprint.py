@@ -23,8 +23,18 @@ def _field(col: Column) -> Column:
     )
 
 
+def _field_sql(name: str) -> str:
+    col = "`" + name.replace("`", "``") + "`"
+    text = f"CAST({col} AS STRING)"
+    return (f"CASE WHEN {col} IS NULL THEN '~' "
+            f"ELSE concat(CAST(char_length({text}) AS STRING), ':', {text}) END")
+
+
 def fingerprint(columns: Sequence[str | Column] = TRACKED_COLUMNS) -> Column:
     """MD5 fingerprint of the given columns, in order."""
+    if all(isinstance(c, str) for c in columns):
+        # The same expression, built in one call rather than one per node.
+        return F.expr(f"md5(concat_ws('|', {', '.join(_field_sql(c) for c in columns)}))")
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     return F.md5(F.concat_ws("|", *[_field(c) for c in cols]))
 

@@ -68,12 +68,16 @@ def run_batch(accepted_hits: DataFrame) -> DataFrame:
     return one.withColumn("fingerprint", fingerprint(TRACKED_COLUMNS)).select(*STAGING_COLUMNS)
 
 
-def quarantine_and_accept(stores: IngestStores, raw_rows: DataFrame, key: str) -> DataFrame:
+def quarantine_and_accept(stores: IngestStores, raw_rows: DataFrame,
+                          key: str) -> tuple[DataFrame, DataFrame]:
     """Parse payloads once, write the refused ones with their reason to the
-    quarantine version ``key``, and return the accepted typed hits."""
+    quarantine version ``key``, and return ``(accepted hits, parsed)``.
+
+    ``parsed`` stays persisted so the accepted hits are not parsed again;
+    unpersist it when done with them."""
     parsed = parse_raw(raw_rows).persist(StorageLevel.MEMORY_AND_DISK)
     stores.quarantine.write(rejected(parsed), key)
-    return accepted(parsed)
+    return accepted(parsed), parsed
 
 
 def merge_run(stores: IngestStores, batch: DataFrame, run_ts) -> bool:
@@ -103,8 +107,9 @@ def apply_run(stores: IngestStores, raw: DataFrame, run_ts) -> bool:
     land_raw(raw.where(F.col("loaded_at") == t), stores.raw_path, landing_key=key,
              dates=[run_ts.date()])
     landed = read_landed(stores.spark, stores.raw_path).where(F.col("loaded_at") == t)
-    hits = quarantine_and_accept(stores, landed, key)
+    hits, parsed = quarantine_and_accept(stores, landed, key)
     stores.staging.write(run_batch(hits), key)
+    parsed.unpersist()
     return merge_run(stores, stores.staging.read(key), run_ts)
 
 
@@ -132,7 +137,8 @@ def catch_up(stores: IngestStores, raw: DataFrame, imported: DataFrame) -> list:
 def replay_raw(stores: IngestStores, raw: DataFrame, key: str) -> DataFrame:
     """Rebuild the whole history from every stored raw run (rejects
     quarantined, one row per repository and run) and write it as one version."""
-    hits = quarantine_and_accept(stores, raw, key)
+    hits, parsed = quarantine_and_accept(stores, raw, key)
     observations = first_per_key(hits, ["repo_id", "loaded_at"], ["query_id", "payload_id"])
     stores.history.write_full(replay_history(observations), key)
+    parsed.unpersist()
     return stores.history.read()

@@ -239,7 +239,8 @@ def land_raw_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 def parse_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed hits of the accepted payloads; refused ones are quarantined."""
     stores = IngestStores(spark, workspace(spark, source_dir, "parse_payloads"))
-    return quarantine_and_accept(stores, _raw(spark, source_dir), _now_key())
+    hits, _ = quarantine_and_accept(stores, _raw(spark, source_dir), _now_key())
+    return hits
 
 
 def rejected_payloads(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,6 +47,18 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def committed_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-directories of ``path`` starting with ``prefix`` that
+    hold a ``_SUCCESS`` marker, found with one listing."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{path.rstrip('/')}/{prefix}*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    return sorted(s.getPath().getParent().getName() for s in found)
+
+
 @dataclass(frozen=True)
 class Version:
     key: str
@@ -92,9 +104,9 @@ class VersionedTable:
     def versions(self) -> list[Version]:
         """Committed versions, by key; one attempt per key."""
         chosen: dict[str, Version] = {}
-        for name in list_dirs(self.spark, self.path):
+        for name in committed_dirs(self.spark, self.path, _PREFIX):
             v = _parse(name)
-            if v and v.key not in chosen and is_committed(self.spark, f"{self.path}/{name}"):
+            if v and v.key not in chosen:
                 chosen[v.key] = v
         return [chosen[k] for k in sorted(chosen)]
 
