@@ -44,7 +44,7 @@ from startrail.sources.store import HistoryTable, VersionedTable, format_key
 from startrail.sources.tables import read_table
 
 # Bump when the meaning of stored state changes, so old state is not reused.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 AS_OF_STATE_TS = datetime(2024, 2, 15)
 TRENDS_AS_OF_TS = datetime(2024, 3, 1)
