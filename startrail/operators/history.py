@@ -173,36 +173,45 @@ def extend_history(history: DataFrame, observations: DataFrame) -> DataFrame:
 
     Equal to applying ``scd2_merge`` run after run, computed in one pass:
     only each repository's first observed run interacts with its current
-    rows, and later runs open a version at each change.
+    rows, and later runs open a version at each change.  Current rows and
+    change points meet in one shuffle on ``repo_id`` and are resolved with
+    per-repository window aggregates; closed rows pass through untouched.
     """
     h = recompute_fingerprints(history)
     current = F.coalesce(F.col("is_current"), F.lit(False))
     closed = h.where(~current)
-    cps = change_points(observations).withColumn("_fp", fingerprint(TRACKED_COLUMNS))
-    firsts = cps.where(F.col("_rn") == 1).select(
-        "repo_id", F.col("_fp").alias("_f1"), F.col("loaded_at").alias("_t1"),
-        F.col("_next").alias("_t2"))
-    m = h.where(current).join(firsts, "repo_id", "left")
-    observed = F.col("_t1").isNotNull()
+    cps = change_points(observations).select(
+        "repo_id", *VERSION_ATTRS, fingerprint(TRACKED_COLUMNS).alias("fingerprint"),
+        F.col("loaded_at").alias("start_date"), F.col("_next").alias("end_date"),
+        F.col("_next").isNull().alias("is_current"), (F.col("_rn") == 1).alias("_first"),
+        F.lit(True).alias("_obs"))
+    old = h.where(current).select(*HISTORY_COLUMNS, F.lit(False).alias("_first"),
+                                  F.lit(False).alias("_obs"))
+    per_repo = Window.partitionBy("repo_id")
+    first_obs = F.col("_obs") & F.col("_first")
+    u = old.unionByName(cps).select(
+        "*",
+        F.max(F.when(first_obs, F.col("fingerprint"))).over(per_repo).alias("_f1"),
+        F.max(F.when(first_obs, F.col("start_date"))).over(per_repo).alias("_t1"),
+        F.max(F.when(first_obs, F.col("end_date"))).over(per_repo).alias("_t2"))
     same = F.col("fingerprint") == F.col("_f1")
-    closed_first = (m.where(observed & ~same)
-                    .withColumn("end_date", F.col("_t1")).withColumn("is_current", F.lit(False)))
-    kept_matched = (m.where(observed & same)
-                    .withColumn("end_date", F.coalesce(F.col("_t2"), F.col("end_date")))
-                    .withColumn("is_current", F.when(F.col("_t2").isNotNull(), F.lit(False))
-                                .otherwise(F.col("is_current"))))
-    untouched = m.where(~observed)
-    matched_repos = m.where(observed & same).select("repo_id").distinct().withColumn("_m", F.lit(1))
-    inserted = (cps.join(matched_repos, "repo_id", "left")
-                .where(~((F.col("_rn") == 1) & F.col("_m").isNotNull()))
-                .select("repo_id", *VERSION_ATTRS, F.col("_fp").alias("fingerprint"),
-                        F.col("loaded_at").alias("start_date"), F.col("_next").alias("end_date"),
-                        F.col("_next").isNull().alias("is_current")))
-    parts = [closed, closed_first, kept_matched, untouched, inserted]
-    out = parts[0].select(*HISTORY_COLUMNS)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*HISTORY_COLUMNS))
-    return out
+    u = u.withColumn("_matched", F.max(
+        F.when(~F.col("_obs") & same, F.lit(1)).otherwise(F.lit(0))).over(per_repo))
+    # Current rows: closed at the first observed run unless they match it;
+    # a matching row stays open until the next change point.
+    is_old = ~F.col("_obs")
+    observed = F.col("_t1").isNotNull()
+    closes_first = is_old & observed & ~same
+    closes_later = is_old & observed & same & F.col("_t2").isNotNull()
+    end = (F.when(closes_first, F.col("_t1")).when(closes_later, F.col("_t2"))
+           .otherwise(F.col("end_date")))
+    flag = F.when(closes_first | closes_later, F.lit(False)).otherwise(F.col("is_current"))
+    # Change points open versions, except a first one that a current row matches.
+    keep = is_old | ~(F.col("_first") & (F.col("_matched") == 1))
+    resolved = u.where(keep).select(
+        *[end.alias(c) if c == "end_date" else flag.alias(c) if c == "is_current" else F.col(c)
+          for c in HISTORY_COLUMNS])
+    return closed.unionByName(resolved)
 
 
 def integrity_issues(history: DataFrame) -> DataFrame:
