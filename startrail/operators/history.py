@@ -312,17 +312,18 @@ def snapshot(history: DataFrame) -> DataFrame:
     starts and at the first snapshot time after one of its ends, so only
     those times are evaluated: per repository, never per (repository, run).
     """
-    h = history.select(*HISTORY_COLUMNS).distinct()
-    h = h.join(_end_to_snapshot(h), "end_date", "left")
-    events = (h.select("repo_id", F.col("start_date").alias("tau"))
-              .unionByName(h.where(F.col("_next_t").isNotNull())
-                           .select("repo_id", F.col("_next_t").alias("tau")))
-              .distinct())
-    # Per repository the distinct event times: bounded by the number of runs.
-    taus = events.groupBy("repo_id").agg(F.collect_list("tau").alias("_taus"))
+    rows = history.select(*HISTORY_COLUMNS)
+    # One shuffle on repo_id; everything after it stays within a repository.
+    h = (rows.join(_end_to_snapshot(rows), "end_date", "left")
+         .repartition("repo_id").distinct())
+    per_repo = Window.partitionBy("repo_id")
+    # A repository's event times (its starts, and the first snapshot time
+    # after each of its ends): bounded by the number of runs.
+    h = h.withColumn("_taus", F.array_union(F.collect_set("start_date").over(per_repo),
+                                            F.collect_set("_next_t").over(per_repo)))
     valid_taus = F.filter("_taus", lambda x: (x >= F.col("start_date")) &
                           (F.col("end_date").isNull() | (x < F.col("end_date"))))
-    pairs = h.join(taus, "repo_id").select(
+    pairs = h.select(
         "repo_id", F.explode(valid_taus).alias("tau"),
         F.struct("start_date", "stars", "description", "language", "topic", "name",
                  "fingerprint").alias("_row"))
