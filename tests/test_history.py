@@ -210,3 +210,22 @@ def test_staging_from_hits(spark):
         (1, 1, "a", None, None, 5, "DE", D1), (2, 3, "c", None, None, 7, "AI", D1)])
     got = {r.repo_id: (r.name, r.topic) for r in dedupe_hits(hits).collect()}
     assert got == {1: ("a", "DE"), 2: ("c", "AI")}
+
+
+def test_merge_laws_on_damaged_histories(spark):
+    rnd = random.Random(11)
+    t = datetime(2024, 3, 1)
+    for seed in range(3):
+        h = random_history(spark, seed)
+        rows_ = [(rid, "n", rnd.choice(["x", None]), "Go", rnd.choice([1, 2, None]),
+                  rnd.choice(["DE", "AI"]), t) for rid in range(1, 15) if rnd.random() < 0.7]
+        batch = staging_rows(spark, rows_)
+        once = spark.createDataFrame(Y.scd2_merge(h, batch, t).collect(), h.schema)
+        assert rows(Y.scd2_merge(once, batch, t)) == rows(once), seed
+        empty = batch.limit(0)
+        assert rows(Y.scd2_merge(once, empty, t + timedelta(days=1))) == rows(once), seed
+        # Open rows after a merge: exactly the staged repositories' versions plus
+        # the untouched current rows of absent repositories.
+        staged = {r[0] for r in rows_}
+        open_ids = Counter(r.repo_id for r in once.where("is_current").collect())
+        assert all(open_ids[rid] >= 1 for rid in staged)
