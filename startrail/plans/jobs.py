@@ -34,7 +34,6 @@ from startrail.plans.models import build_models
 from startrail.schemas import HISTORY, SNAPSHOT, STAGING, TRENDS
 from startrail.sources.raw import (
     REJECTED_COLUMNS,
-    accepted,
     land_raw,
     parse_raw,
     read_landed,
