@@ -85,3 +85,16 @@ def test_search_text_is_projected_once(spark, source):
 def test_top_k_stays_top_k(spark, source):
     text = plan(T.top_starred(read_table(spark, source, "repo_history")), "simple")
     assert "WindowGroupLimit" in text or "TakeOrderedAndProject" in text
+
+
+def test_history_continuation_needs_no_join(spark, source):
+    hist = read_table(spark, source, "repo_history")
+    hits = read_table(spark, source, "search_hits")
+    text = plan(Y.extend_history(hist, H.dedupe_hits(hits)), "simple")
+    assert "Join" not in text
+
+
+def test_snapshot_joins_only_the_end_time_lookup(spark, source):
+    text = plan(Y.snapshot(read_table(spark, source, "repo_history")), "simple")
+    joins = [line for line in text.splitlines() if "Join" in line]
+    assert len(joins) == 1
