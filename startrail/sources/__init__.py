@@ -9,7 +9,7 @@ from startrail.sources.raw import (
     read_landed,
     rejected,
 )
-from startrail.sources.store import HistoryTable, VersionedTable
+from startrail.sources.store import HistoryTable, VersionedTable, full_refresh, write_history
 from startrail.sources.tables import SchemaMismatch, publish_views, read_source, read_table
 
 __all__ = [
@@ -17,6 +17,7 @@ __all__ = [
     "SchemaMismatch",
     "VersionedTable",
     "accepted",
+    "full_refresh",
     "land_raw",
     "landed_paths",
     "parse_raw",
@@ -26,4 +27,5 @@ __all__ = [
     "read_source",
     "read_table",
     "rejected",
+    "write_history",
 ]
