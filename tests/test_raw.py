@@ -101,3 +101,20 @@ def test_history_compaction_keeps_rows_and_merges_continue(spark, scratch):
     _, open_rows = table.read_parts()
     table.write_parts(merge_parts(open_rows, day_batch(spark, 2), datetime(2024, 1, 3)), "003")
     assert table.read().count() == 21
+
+
+def test_refresh_and_history_write_round_trip(spark, scratch):
+    from collections import Counter
+
+    from helpers import day_batch
+    from startrail.operators.history import replay_history
+    from startrail.schemas import HISTORY
+    from startrail.sources import full_refresh, write_history
+
+    first = full_refresh(spark.range(3), f"{scratch}/staging", "001")
+    assert first.count() == 3
+    assert full_refresh(spark.range(9), f"{scratch}/staging", "002").count() == 9
+    assert full_refresh(spark.range(5), f"{scratch}/staging", "002").count() == 9   # kept
+    history = replay_history(day_batch(spark, 0).unionByName(day_batch(spark, 1)))
+    stored = write_history(history, f"{scratch}/history", "001", HISTORY)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, history.collect()))
