@@ -7,7 +7,7 @@ shingle depend on each other, estimates vary less than with independent
 hashes, and a shingle stops as soon as no slot can still be lowered.
 
 Signatures are cut into bands.  Documents with an equal band are candidates;
-each is compared with the first of its band on the full shingle sets, and
+each is compared with the most central one of its band on the full shingle sets, and
 linked documents are grouped by union-find.  Where a band then still holds
 documents of several groups, all pairs between those groups are compared too,
 so no link is lost for want of a comparison.
@@ -103,13 +103,32 @@ def _sketch(docs: DataFrame, length: int) -> DataFrame:
                 bands = np.broadcast_to(np.arange(BANDS, dtype=U64), slots.shape[:2])
                 for row in range(ROWS):
                     bands = mix(bands * MULTIPLIER + slots[:, :, row])
+                short = np.zeros((words.texts, -(-SLOTS // 8) * 8), np.uint8)
+                short[:, :SLOTS] = slots.reshape(-1, SLOTS) & U64(0xFF)
                 part = batch.slice(words.first_text, words.texts)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array(counts), pa.array([d.tobytes() for d in digest], pa.binary()),
-                    lists(signed(bands.reshape(-1)), np.full(words.texts, BANDS))],
-                    names=["doc_id", "n_shingles", "digest", "bands"])
+                    lists(signed(bands.reshape(-1)), np.full(words.texts, BANDS)),
+                    lists(pa.array(short.view(np.int64).reshape(-1)), np.full(words.texts, short.shape[1] // 8))],
+                    names=["doc_id", "n_shingles", "digest", "bands", "slots"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return docs.mapInArrow(
+        run, "doc_id long, n_shingles long, digest binary, bands array<long>, slots array<long>")
+
+
+def _may_link(percent: int) -> str:
+    """Whether the slots of ``a`` and ``b``, a byte for each, differ in few enough places.
+
+    The limit lies five standard deviations above what linked sets show, so
+    the full comparison that follows misses none for this.
+    """
+    share = percent / 100
+    limit = SLOTS * (1 - share) + 5 * (SLOTS * share * (1 - share)) ** 0.5
+    # A byte that differs ends up with its lowest bit set.
+    differing = "zip_with(a.slots, b.slots, (x, y) -> x ^ y)"
+    for shift in (4, 2, 1):
+        differing = f"transform({differing}, x -> x | shiftrightunsigned(x, {shift}))"
+    return f"aggregate({differing}, 0, (n, x) -> n + bit_count(x & {0x0101010101010101}L)) <= {limit:.1f}"
 
 
 def _shingle_sets(docs: DataFrame, length: int) -> DataFrame:
@@ -157,8 +176,14 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
         F.count(F.lit(1)).alias("size")), "same")
     nodes = sketch.join(same.select("digest", F.col("node").alias("doc_id")), ["digest", "doc_id"]).select(
         F.col("doc_id").alias("node"), F.explode(F.array_distinct("bands")).alias("band"))
-    shared = nodes.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = space.save(nodes.join(shared.select("band", "first"), "band").distinct(), "members")
+    shared = nodes.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    bands = space.save(nodes.join(shared, "band"), "bands")
+    # The original of many copies is more like each copy than these are like each other, so it
+    # shares its bands with the most nodes; the others of a band are compared with such a node.
+    central = bands.groupBy("node").agg(F.sum("size").alias("near"))
+    first = bands.select("band", "node").join(central, "node").groupBy("band").agg(
+        F.max(F.struct("near", "node"))["node"].alias("first"))
+    members = space.save(bands.select("band", "node").join(first, "band"), "members")
 
     involved = members.select(F.col("node").alias("doc_id")).distinct()
     sets = space.save(_shingle_sets(texts.join(involved, "doc_id", "left_semi"), shingle_words)
@@ -173,12 +198,17 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
         "low < high").select("band")
     left = space.save(placed.join(mixed, "band").join(
-        same.select("node", "shingles"), "node"), "mixed")
+        same.select("node", "shingles", "digest"), "node").join(
+        sketch.select(F.col("doc_id").alias("node"), "digest", "slots", "bands"), ["node", "digest"]), "mixed")
     a, b = left.alias("a"), left.alias("b")
     pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node"))
-                   & (F.col("a.label") != F.col("b.label")) & (F.col("a.node") != F.col("a.first"))
+                   & (F.col("a.label") != F.col("b.label"))
+                   & (F.col("a.node") != F.col("a.first")) & (F.col("b.node") != F.col("b.first"))
                    & (F.least("a.shingles", "b.shingles") * 100 >= F.greatest("a.shingles", "b.shingles") * percent)
-                   ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+                   & F.expr(_may_link(percent))
+                   # Of the bands that a pair shares, one brings it forward.
+                   & (F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band"))
+                   ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     more = space.save(_linked(pairs, sets, percent), "more-links")
     if not more.isEmpty():
         groups = connect(links.union(more), space, "all-groups")
