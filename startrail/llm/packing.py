@@ -139,8 +139,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
         end = np.array([end_id], np.int32)
         first = TaskContext.get().partitionId() << 32
         examples = (Example(doc_id, np.concatenate([encode(text), end]))
-                    for batch in batches
-                    for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+                    for batch in batches for at in range(0, len(batch), WAITING)
+                    for doc_id, text in zip(*[c.slice(at, WAITING).to_pylist() for c in batch.columns]))
         rows = []
         for sequence, offset, example, start, length in pack(examples, limits):
             ids = example.ids[start: start + length]

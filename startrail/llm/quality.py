@@ -58,7 +58,7 @@ def passages(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         place = np.repeat(passage, lengths)
         inside = place[:-1] == place[1:]
         pairs = np.bincount(place[:-1][inside] * KINDS * KINDS + (kinds[:-1] * KINDS + kinds[1:])[inside],
-                            minlength=total * KINDS * KINDS).reshape(total, -1)
+                            minlength=total * KINDS * KINDS).reshape(total, -1).astype(np.float32)
         rows = np.zeros((total, FEATURES), np.float32)
         rows[:, :-3] = np.sqrt(pairs / np.maximum(1, pairs.sum(axis=1, keepdims=True)))
         n = np.maximum(1, np.bincount(passage, minlength=total))
@@ -136,7 +136,7 @@ def train(rows: np.ndarray, counts: np.ndarray, labels: np.ndarray, epochs: int
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1200) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> QualityModel:
     """Learn from at most ``per_label`` documents of each value of ``quality``.
 
     ``labels`` has doc_id and quality (0 or 1).  Documents are chosen by a hash

@@ -21,10 +21,10 @@ _OTHER_SPACE = r"\t\x0b-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3
 _TOUCHES_OTHER_SPACE = re.compile(f"[ \n]?[{_OTHER_SPACE}]|(?s:.*)[{_OTHER_SPACE}]$")
 _LETTERS = "".join(map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7),
                              *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
-_PLAIN_WORD = re.compile(f" ([{_LETTERS}]+)([.,]?)$")
+_PLAIN_WORD = re.compile(f"([ \\n])([{_LETTERS}]+)([!-/:-@\\[-`{{-~]*)$")
 
 #: Distinct pieces that one Python worker remembers before it starts anew.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 300_000
 
 
 class TextEncoder:
@@ -39,8 +39,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         # How the tokenizer shows letters, and a space before a word, to its merges.
         self.letters = str.maketrans({c: self._before_merges(c) for c in _LETTERS})
-        self.space = self._before_merges(" a").removesuffix("a")
-        self.marks = {c: self._ids(c) for c in ("", ".", ",")}
+        self.before = {" ": ([], self._before_merges(" a").removesuffix("a")), "\n": (self._ids("\n"), "")}
         self._forget()
 
     def _before_merges(self, text: str) -> str:
@@ -57,18 +56,21 @@ class TextEncoder:
         self.begin = np.zeros(1 << 16, np.int64)
         self.unsafe = np.zeros(1 << 16, bool)
         self.used = 0
+        self.marks: dict[str, list[int]] = {"": []}
         self._learn([" ", "\n"])
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        """Ids of one piece; a plain word goes straight to the merges."""
-        plain = _PLAIN_WORD.match(piece)
-        if not plain:
-            return self._ids(piece)
-        word = self.space + plain[1].translate(self.letters)
-        return [token.id for token in self.tokenizer.model.tokenize(word)] + self.marks[plain[2]]
+    def _encode_plain(self, first: str, word: str, marks: str) -> list[int]:
+        """Ids of a word of letters after a space or line end, which goes straight
+        to the merges, and of the punctuation after it, a word of its own."""
+        ids, space = self.before[first]
+        if marks not in self.marks:
+            self.marks[marks] = self._ids(marks)
+        merged = self.tokenizer.model.tokenize(space + word.translate(self.letters))
+        return [*ids, *[token.id for token in merged], *self.marks[marks]]
 
     def _learn(self, pieces: list[str]) -> None:
-        found = [self._encode_piece(p) for p in pieces]
+        plain = [_PLAIN_WORD.match(p) for p in pieces]
+        found = [self._encode_plain(*m.groups()) if m else self._ids(p) for p, m in zip(pieces, plain)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
         first, last = len(self.known), len(self.known) + len(pieces)
@@ -79,7 +81,7 @@ class TextEncoder:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.used: self.used + len(flat)] = flat
         self.begin[first + 1: last + 1] = self.used + np.cumsum(lengths)
-        self.unsafe[first: last] = [bool(_TOUCHES_OTHER_SPACE.match(p)) for p in pieces]
+        self.unsafe[first: last] = [m is None and bool(_TOUCHES_OTHER_SPACE.match(p)) for p, m in zip(pieces, plain)]
         self.used += len(flat)
         self.known.update(zip(pieces, range(first, last)))
 
@@ -92,11 +94,12 @@ class TextEncoder:
         pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         if not pieces[0]:
             del pieces[0]
-        at = list(map(self.known.get, pieces, repeat(-1)))
-        if -1 in at:
-            self._learn(list(dict.fromkeys(p for p, k in zip(pieces, at) if k < 0)))
-            at = list(map(self.known.__getitem__, pieces))
-        where = np.array(at)
+        where = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(where < 0)
+        if len(missing):
+            new = [pieces[i] for i in missing.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            where[missing] = [self.known[p] for p in new]
         alone = where < 2
         if "\0" in text or self.unsafe[where].any() or (alone[1:] & alone[:-1]).any():
             # Three white-space characters in a row may form words of their own.

@@ -20,8 +20,8 @@ LARGEST = U64(0xFFFFFFFFFFFFFFFF)
 
 #: Texts are handled in pieces of about so many bytes and at most so many texts;
 #: a longer text is a piece of its own.
-PIECE_BYTES = 1 << 20
-PIECE_TEXTS = 1024
+PIECE_BYTES = 1 << 18
+PIECE_TEXTS = 512
 
 _bytes = np.arange(256)
 #: Separators of words that end at white space: space and the bytes 9 to 13.
