@@ -31,6 +31,8 @@ BLOCK = 5
 #: Whole blocks in any window, wherever it begins.
 BLOCKS = (WINDOW - BLOCK + 1) // BLOCK
 
+#: ``doc_key`` is a short hash of the text.  It parts rows that share a doc_id,
+#: and is short because it goes along with every anchor and window.
 DOC = ["doc_id", "doc_key"]
 
 
@@ -153,7 +155,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     space = Workspace(docs.sparkSession, "repeated-passages")
     every = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.xxhash64("doc_id", "text").alias("doc_key"), F.col("text").cast("string").alias("text"))
+                        (F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFF))).alias("doc_key"), F.col("text").cast("string").alias("text"))
     texts = every.where("doc_id is not null")
 
     # A document that is a copy as a whole loses all words; its windows are those of the first one.
