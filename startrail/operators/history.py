@@ -313,8 +313,9 @@ def snapshot(history: DataFrame) -> DataFrame:
     those times are evaluated: per repository, never per (repository, run).
     """
     rows = history.select(*HISTORY_COLUMNS)
-    # One shuffle on repo_id; everything after it stays within a repository.
-    h = (rows.join(_end_to_snapshot(rows), "end_date", "left")
+    # One shuffle on repo_id; everything after it stays within a repository.  The
+    # lookup has one row per run, and most rows have no end date to shuffle by.
+    h = (rows.join(F.broadcast(_end_to_snapshot(rows)), "end_date", "left")
          .repartition("repo_id").distinct())
     per_repo = Window.partitionBy("repo_id")
     # A repository's event times (its starts, and the first snapshot time

@@ -103,7 +103,8 @@ def run_arrivals(rows: DataFrame) -> DataFrame:
 def mark_late(rows: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
     """Add ``is_late``: some row of a later run landed strictly before this one."""
     arrivals = arrivals if arrivals is not None else run_arrivals(rows)
-    joined = rows.join(arrivals.select("loaded_at", "later_first"), "loaded_at", "left")
+    # One row per run, so the lookup stays small however many rows a run has.
+    joined = rows.join(F.broadcast(arrivals.select("loaded_at", "later_first")), "loaded_at", "left")
     return joined.withColumn(
         "is_late", F.coalesce(F.col("later_first") < F.col("landed_at"), F.lit(False))
     ).drop("later_first")

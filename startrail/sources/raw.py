@@ -130,8 +130,14 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     both halves are used, so each payload is parsed once.
     """
     keep = [c for c in raw.columns if c != "load_date"]
-    # Parsed once per payload in its own projection; every field reads it.
-    with_v = raw.select(*keep, F.try_parse_json("payload").alias("_v"))
+    # Parsed once per payload in its own projection; every field reads it.  The parser
+    # ignores text after a value, so the payload is parsed as the first of two elements,
+    # of which the second is its length: text after the object breaks or adds to the list.
+    size = F.length("payload").cast("long")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(","), size.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get("_pair", "$[1]", "bigint") == size) & F.variant_get("_pair", "$[2]", "variant").isNull()
+    with_v = raw.select(*keep, pair.alias("_pair")).select(
+        *keep, F.when(whole, F.variant_get("_pair", "$[0]", "variant")).alias("_v"))
     cols = parse_columns(F.col("_v"), F.col("payload"))
     return with_v.select(*keep, *[c.alias(n) for n, c in cols.items()])
 

@@ -19,6 +19,9 @@ PAYLOADS = [
     (7, '{"id": 1.5}', "bad_id"),
     (8, '[1, 2]', "invalid_json"),
     (9, '', "invalid_json"),
+    *[(20 + i, '{"id": 11}' + text, "invalid_json")
+      for i, text in enumerate([" trailing", '{"id": 12}', "]", "}", ",", ',{"id": 12}', ",10", "],["])],
+    (30, ' {"id": 12}\n', None),
     (10, '{"id": 9, "name": "café ✓", "topics": ["x"], "license": {"key": "mit"}}', None),
 ]
 
