@@ -16,9 +16,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from startrail.llm.samples import stable_sample
 from startrail.llm.words import NOT_ALPHANUMERIC, split_words
 
 #: Families of related languages by ISO 639-1 code; any other language is a family of its own.
@@ -108,10 +109,8 @@ def fit(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
     The rows are chosen by a hash of doc_id, so the choice is stable.  Rows
     without text or lang are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample: pd.DataFrame = (labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-                            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
-                            .select("text", "lang", "doc_id").toPandas().sort_values(["lang", "doc_id"]))
+    known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    sample: pd.DataFrame = stable_sample(known, "lang", per_language).toPandas().sort_values(["lang", "doc_id"])
     if sample.empty:
         return LanguageModel({}, {}, {})
     rows = np.concatenate([r for _, r in letter_triples(pa.array(sample["text"], pa.string()))])

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from startrail.llm.samples import stable_sample
 from startrail.llm.words import WHITE_SPACE, split_words
 
 PASSAGE_WORDS = 64
@@ -145,9 +146,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> QualityMod
     """
     known = labels.select("doc_id", "quality").where("doc_id is not null and quality in (0, 1)").dropDuplicates(["doc_id"])
     totals = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_label)
-    # At most 2 * per_label rows.
+    chosen = stable_sample(known, "quality", per_label)  # at most 2 * per_label rows
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select("doc_id", "text", "quality").toPandas().sort_values("doc_id"))
     target = sample["quality"].to_numpy(np.float32)

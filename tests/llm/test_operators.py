@@ -18,6 +18,7 @@ import pytest
 from startrail.llm import (benchmark_overlap, chats, exact_duplicates, language, near_duplicates, packing, quality,
                            repeated_passages, token_files, token_totals)
 from startrail.llm.components import connect
+from startrail.llm.samples import stable_sample
 from startrail.llm.storage import Workspace
 from startrail.llm.tokens import TextEncoder, read_tokenizer
 
@@ -245,3 +246,12 @@ def test_language_and_quality_on_held_out_documents(spark, odd, empty):
     before = loss(judge)
     judge.parts["score_bias"] = judge.parts["score_bias"].astype(float) + 1e-4
     assert abs((loss(judge) - before) / 1e-4 - grad) < 1e-3
+
+
+def test_labelled_sample_is_bounded_and_keeps_small_labels_whole(spark):
+    rows = spark.range(20000).selectExpr("id as doc_id", "case when id < 30 then 'few' when id < 40 then null else 'most' end as label")
+    kept = stable_sample(rows, "label", 100)
+    assert kept.columns == rows.columns
+    assert {r["label"]: r["count"] for r in kept.groupBy("label").count().collect()} == {"few": 30, "most": 100}
+    lowest = rows.where("label = 'most'").orderBy(F.xxhash64("doc_id")).limit(100)
+    assert kept.where("label = 'most'").exceptAll(lowest).isEmpty()
