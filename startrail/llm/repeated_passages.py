@@ -164,6 +164,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("size")).where("size > 1"), "groups")
     totals = space.save(attach_groups(totals, groups, ["digest"], "size").select(
         *DOC, "n_words", "digest", F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False)).alias("copy")), "copies")
+    space.drop("totals")
+    space.drop("groups")
 
     blocks = _anchors(texts, blocks_only=True)
     index = blocks.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -177,10 +179,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         totals.where("copy").select(*DOC), DOC, "left_anti")
 
     windows = space.save(_windows(texts.join(positions, DOC)), "windows")
+    space.drop("hits")
     starts = windows.select(*DOC, F.explode("windows").alias("at")).select(*DOC, "at.start", "at.window")
     first = starts.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeats = (starts.join(first.select("window", "low"), "window").where("doc_id > low")
-               .groupBy(*DOC).agg(F.collect_set("start").alias("starts")))
+    repeats = space.save(starts.join(first.select("window", "low"), "window").where("doc_id > low")
+                         .groupBy(*DOC).agg(F.collect_set("start").alias("starts")), "repeats")
     cut = _cut(windows.select(*DOC, "text").join(repeats, DOC)).dropDuplicates(DOC)
 
     nothing = F.lit(hashlib.sha256(b"").hexdigest())

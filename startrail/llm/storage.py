@@ -33,9 +33,14 @@ class Workspace:
         self.root = f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` once and return it as read back from storage."""
+        """Write ``df`` once and return it as read back from storage.
+
+        Spark deletes a finished shuffle's files only after the driver's JVM has
+        collected its plan, which may take half an hour, so that is asked for here.
+        """
         path = f"{self.root}/{name}"
         df.write.parquet(path)
+        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
