@@ -108,12 +108,11 @@ def _windows(found: DataFrame) -> DataFrame:
                     pa.array((begins - words.bounds[owner]).astype(np.int32)),
                     signed(sequence_hashes(words.hash, WINDOW)[begins])], names=["start", "window"])
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(1), part.column(2),
-                    lists(windows, np.bincount(owner, minlength=words.texts))],
-                    names=["doc_id", "doc_key", "text", "windows"])
+                    part.column(0), part.column(1), lists(windows, np.bincount(owner, minlength=words.texts))],
+                    names=["doc_id", "doc_key", "windows"])
 
     return found.select(*DOC, "text", "positions").mapInArrow(
-        run, "doc_id long, doc_key long, text string, windows array<struct<start:int,window:long>>")
+        run, "doc_id long, doc_key long, windows array<struct<start:int,window:long>>")
 
 
 def _cut(found: DataFrame) -> DataFrame:
@@ -182,9 +181,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     space.drop("hits")
     starts = windows.select(*DOC, F.explode("windows").alias("at")).select(*DOC, "at.start", "at.window")
     first = starts.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    first = space.save(first, "first")
     repeats = space.save(starts.join(first.select("window", "low"), "window").where("doc_id > low")
                          .groupBy(*DOC).agg(F.collect_set("start").alias("starts")), "repeats")
-    cut = _cut(windows.select(*DOC, "text").join(repeats, DOC)).dropDuplicates(DOC)
+    space.drop("windows")
+    space.drop("first")
+    cut = _cut(texts.join(repeats, DOC)).dropDuplicates(DOC)
 
     nothing = F.lit(hashlib.sha256(b"").hexdigest())
     return totals.join(cut, DOC, "left").select(
