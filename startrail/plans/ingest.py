@@ -11,6 +11,7 @@ runs still missing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,10 @@ from startrail.sources.store import HistoryTable, VersionedTable, format_key
 
 BASE_KEY = "00000000T000000000000"
 
+#: Stands before the key of a late run in the key of the version that adds it;
+#: such a key sorts after the version it corrects and before the next run's.
+LATE = "~"
+
 
 @dataclass
 class IngestStores:
@@ -61,6 +66,14 @@ def ensure_history(stores: IngestStores, imported: DataFrame | None) -> None:
     stores.history.write_full(recompute_fingerprints(imported), BASE_KEY)
 
 
+def content_tag(df: DataFrame) -> str:
+    """A short name for the rows of ``df``, whatever their order; other rows get
+    another name, so stored results never outlive the input they came from."""
+    row = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns]).cast("decimal(20,0)")
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"{rows}-{int(total or 0) % (1 << 64):016x}"
+
+
 def run_batch(accepted_hits: DataFrame) -> DataFrame:
     """One fingerprinted staging row per repository: lowest query id, then
     lowest payload id."""
@@ -80,37 +93,72 @@ def quarantine_and_accept(stores: IngestStores, raw_rows: DataFrame,
     return accepted(parsed), parsed
 
 
-def merge_run(stores: IngestStores, batch: DataFrame, run_ts) -> bool:
-    """Merge a staged batch into the history at ``run_ts``; False when the
-    history already holds that run or a later one (nothing is written)."""
+def merge_batch(history: HistoryTable, batch: DataFrame, run_ts) -> bool:
+    """Merge a staged batch into ``history`` at ``run_ts``; False when it
+    already holds that run or a later one (nothing is written)."""
     key = format_key(run_ts)
-    latest = stores.history.latest_key()
+    latest = history.latest_key()
     if latest is not None and key <= latest:
         return False
-    _, open_rows = stores.history.read_parts()
-    stores.history.write_parts(merge_parts(open_rows, batch, run_ts), key)
+    _, open_rows = history.read_parts()
+    history.write_parts(merge_parts(open_rows, batch, run_ts), key)
     return True
 
 
+def merge_run(stores: IngestStores, batch: DataFrame, run_ts) -> bool:
+    """``merge_batch`` into the stored history."""
+    return merge_batch(stores.history, batch, run_ts)
+
+
+def merge_late_run(stores: IngestStores, key: str) -> None:
+    """Give the staged run ``key`` its place before runs already merged.
+
+    Starts from the version before it, and before every earlier late run, and
+    merges the staged batches again in run order.  The result becomes a base
+    version named after the newest one and the late run.  Steps already
+    written are kept, so a stopped merge goes on where it was.
+    """
+    latest = stores.history.latest_key()
+    keys = [v.key for v in stores.history.versions()]
+    first_late = min([key, *[late for k in keys for late in k.split(LATE)[1:]]])
+    start = max(k for k in keys if k < first_late)
+    merged = applied_runs(stores) | {key}
+    again = HistoryTable(stores.spark, f"{stores.root}/late/{latest}{LATE}{key}", HISTORY)
+    again.write_full(stores.history.read(start), start)
+    for version in stores.staging.versions():
+        if version.key > start and version.key in merged:
+            merge_batch(again, stores.staging.read(version.key), datetime.strptime(version.key, "%Y%m%dT%H%M%S%f"))
+    stores.history.write_full(again.read(), f"{latest}{LATE}{key}")
+
+
+def applied_runs(stores: IngestStores) -> set[str]:
+    """Keys of all runs that the history holds, late ones included."""
+    return {run for v in stores.history.versions() for run in v.key.split(LATE)}
+
+
 def apply_run(stores: IngestStores, raw: DataFrame, run_ts) -> bool:
     """Run one day's collection end to end for the run ``run_ts`` of ``raw``.
 
-    Lands the run's payloads by load date, quarantines refused payloads,
-    replaces staging with the run's batch and merges it into the history.
-    Returns False (and writes nothing) when the history already holds the run.
+    Lands all payloads of the run's date, since a landing replaces its date,
+    quarantines the run's refused payloads, stages its batch and merges it into
+    the history, also when later runs were merged before.  Returns False (and
+    writes nothing) when the history already holds the run.
     """
     key = format_key(run_ts)
-    latest = stores.history.latest_key()
-    if latest is not None and key <= latest:
+    if key in applied_runs(stores):
         return False
     t = ntz(run_ts)
-    land_raw(raw.where(F.col("loaded_at") == t), stores.raw_path, landing_key=key,
-             dates=[run_ts.date()])
+    land_raw(raw.where(F.to_date("loaded_at") == F.lit(run_ts.date())), stores.raw_path,
+             landing_key=format_key(datetime.now(timezone.utc).replace(tzinfo=None)), dates=[run_ts.date()])
     landed = read_landed(stores.spark, stores.raw_path).where(F.col("loaded_at") == t)
     hits, parsed = quarantine_and_accept(stores, landed, key)
     stores.staging.write(run_batch(hits), key)
     parsed.unpersist()
-    return merge_run(stores, stores.staging.read(key), run_ts)
+    latest = stores.history.latest_key()
+    if latest is None or key > latest:
+        return merge_run(stores, stores.staging.read(key), run_ts)
+    merge_late_run(stores, key)
+    return True
 
 
 def pending_runs(raw: DataFrame, after) -> list:

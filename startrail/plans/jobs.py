@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startrail.config import source_workspace
+from startrail.functions.timestamps import ntz
 from startrail.operators import classify as C
 from startrail.operators import history as Y
 from startrail.operators import hits as H
@@ -25,6 +26,7 @@ from startrail.plans.ingest import (
     IngestStores,
     apply_run,
     catch_up,
+    content_tag,
     ensure_history,
     merge_run,
     quarantine_and_accept,
@@ -180,8 +182,10 @@ def scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the staging batch into the imported history at its run time and
     write the result as the new history version; a rerun changes nothing."""
     staging = _staging(spark, source_dir)
-    stores = IngestStores(spark, workspace(spark, source_dir, "scd2_merge"))
-    ensure_history(stores, _history(spark, source_dir))
+    history = _history(spark, source_dir)
+    inputs = f"{content_tag(history)}-{content_tag(staging)}"
+    stores = IngestStores(spark, f"{workspace(spark, source_dir, 'scd2_merge')}/{inputs}")
+    ensure_history(stores, history)
     run_ts = staging.agg(F.max("loaded_at")).first()[0]
     if run_ts is not None:
         merge_run(stores, staging, run_ts)
@@ -250,9 +254,11 @@ def rejected_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """One day's collection end to end for the earliest landed run."""
     raw = _raw(spark, source_dir)
-    stores = IngestStores(spark, workspace(spark, source_dir, "daily_ingest"))
-    ensure_history(stores, _history(spark, source_dir))
+    history = _history(spark, source_dir)
     run_ts = raw.agg(F.min("loaded_at")).first()[0]
+    inputs = f"{content_tag(history)}-{content_tag(raw.where(F.col('loaded_at') == ntz(run_ts)))}"
+    stores = IngestStores(spark, f"{workspace(spark, source_dir, 'daily_ingest')}/{inputs}")
+    ensure_history(stores, history)
     if run_ts is not None:
         apply_run(stores, raw, run_ts)
     return stores.history.read()
@@ -260,8 +266,9 @@ def daily_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def catch_up_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply every landed run the history does not hold yet, in run order."""
-    stores = IngestStores(spark, workspace(spark, source_dir, "catch_up_ingest"))
-    catch_up(stores, _raw(spark, source_dir), _history(spark, source_dir))
+    history = _history(spark, source_dir)
+    stores = IngestStores(spark, f"{workspace(spark, source_dir, 'catch_up_ingest')}/{content_tag(history)}")
+    catch_up(stores, _raw(spark, source_dir), history)
     return stores.history.read()
 
 

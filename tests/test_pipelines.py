@@ -2,13 +2,14 @@
 
 import os
 from collections import Counter
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from startrail.operators import history as Y
 from startrail.plans import jobs
 from startrail.plans.ingest import IngestStores, apply_run, catch_up, ensure_history, run_batch
-from startrail.sources.raw import accepted, parse_raw
+from startrail.sources.raw import accepted, parse_raw, read_landed
 from startrail.sources.tables import SchemaMismatch, read_source, read_table
 
 import pytest
@@ -64,6 +65,42 @@ def test_declared_schema_is_enforced(spark, source, scratch):
         read_source(spark, "repo_history", bad)
 
 
+def test_late_runs_take_their_place(spark, source, scratch):
+    raw = read_table(spark, source, "raw_repo_payloads")
+    imported = read_table(spark, source, "repo_history")
+    runs = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())[:4]
+    results = []
+    for name, order in (("in order", runs), ("late", [runs[i] for i in (0, 3, 1, 2)])):
+        stores = IngestStores(spark, f"{scratch}/{name.replace(' ', '-')}")
+        ensure_history(stores, imported)
+        assert all(apply_run(stores, raw, t) for t in order)
+        assert not any(apply_run(stores, raw, t) for t in order)
+        results.append(bag(stores.history.read()))
+    assert results[0] == results[1]
+
+
+def test_two_runs_of_one_date_keep_all_payloads(spark, source, scratch):
+    raw = read_table(spark, source, "raw_repo_payloads")
+    first = raw.agg(F.min("loaded_at")).first()[0]
+    one = raw.where(F.col("loaded_at") == F.lit(first))
+    both = one.union(one.withColumn("loaded_at", F.expr("loaded_at + interval 2 hours")))
+    stores = IngestStores(spark, f"{scratch}/two-runs")
+    ensure_history(stores, None)
+    for t in (first, first + timedelta(hours=2)):
+        assert apply_run(stores, both, t)
+    assert read_landed(spark, stores.raw_path).count() == both.count()
+
+
+def test_merge_follows_changed_history(spark, source, scratch):
+    history = read_table(spark, source, "repo_history")
+    read_table(spark, source, "staging_cleaned").write.parquet(f"{scratch}/staging_cleaned.parquet")
+    for share in (history, history.where("repo_id % 2 = 0")):
+        share.write.mode("overwrite").parquet(f"{scratch}/repo_history.parquet")
+        merged = jobs.scd2_merge(spark, scratch)
+        old = merged.where(F.col("start_date") < F.lit("2024-05-23").cast("timestamp_ntz"))
+        assert old.count() == share.count()
+
+
 def test_rebuild_equals_extend_of_empty_history(spark, source):
     from startrail.operators.hits import dedupe_hits
 
