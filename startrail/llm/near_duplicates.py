@@ -31,6 +31,9 @@ BANDS = 42
 ROWS = 6
 SLOTS = BANDS * ROWS
 
+#: Bits of a set's parities, by which pairs are told apart without the sets.
+PARITIES = 2048
+
 #: Shingles whose orders are held in memory at once.
 AT_ONCE = 4096
 
@@ -89,8 +92,16 @@ def _enter(elements: np.ndarray, owner: np.ndarray, lowest: np.ndarray) -> None:
         np.minimum.at(lowest.reshape(-1), owner * SLOTS + slot, U64(level << 32) | (random >> U64(32)))
 
 
+def parities(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each set and each of PARITIES values of a hash, whether an odd number of elements has it."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    cells = owner * PARITIES + (elements % U64(PARITIES)).astype(np.int64)
+    odd = np.bincount(cells, minlength=len(counts) * PARITIES) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sketch(docs: DataFrame, length: int) -> DataFrame:
-    """For each document the number of shingles, a digest of the set, and its bands."""
+    """For each document the number of shingles, a digest of the set, its bands, and what tells pairs apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,11 +120,22 @@ def _sketch(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array(counts), pa.array([d.tobytes() for d in digest], pa.binary()),
                     lists(signed(bands.reshape(-1)), np.full(words.texts, BANDS)),
-                    lists(pa.array(short.view(np.int64).reshape(-1)), np.full(words.texts, short.shape[1] // 8))],
-                    names=["doc_id", "n_shingles", "digest", "bands", "slots"])
+                    lists(pa.array(short.view(np.int64).reshape(-1)), np.full(words.texts, short.shape[1] // 8)),
+                    lists(pa.array(parities(elements, counts)), np.full(words.texts, PARITIES // 64))],
+                    names=["doc_id", "n_shingles", "digest", "bands", "slots", "parities"])
 
     return docs.mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, bands array<long>, slots array<long>")
+        run, "doc_id long, n_shingles long, digest binary, bands array<long>, slots array<long>, parities array<long>")
+
+
+def _few_differ(percent: int) -> str:
+    """Whether the parities of ``a`` and ``b`` leave room for a link.
+
+    Each element that only one of them has turns one parity, so they never differ
+    in more places than the sets in elements, and no link is lost.
+    """
+    return (f"aggregate(zip_with(a.parities, b.parities, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
+            f" * {100 + percent} <= (a.shingles + b.shingles) * {100 - percent}")
 
 
 def _may_link(percent: int) -> str:
@@ -199,13 +221,13 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
         "low < high").select("band")
     left = space.save(placed.join(mixed, "band").join(
         same.select("node", "shingles", "digest"), "node").join(
-        sketch.select(F.col("doc_id").alias("node"), "digest", "slots", "bands"), ["node", "digest"]), "mixed")
+        sketch.select(F.col("doc_id").alias("node"), "digest", "slots", "parities", "bands"), ["node", "digest"]), "mixed")
     a, b = left.alias("a"), left.alias("b")
     pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node"))
                    & (F.col("a.label") != F.col("b.label"))
                    & (F.col("a.node") != F.col("a.first")) & (F.col("b.node") != F.col("b.first"))
                    & (F.least("a.shingles", "b.shingles") * 100 >= F.greatest("a.shingles", "b.shingles") * percent)
-                   & F.expr(_may_link(percent))
+                   & F.expr(_few_differ(percent)) & F.expr(_may_link(percent))
                    # Of the bands that a pair shares, one brings it forward.
                    & (F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band"))
                    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
