@@ -115,6 +115,12 @@ def _windows(found: DataFrame) -> DataFrame:
         run, "doc_id long, doc_key long, windows array<struct<start:int,window:long>>")
 
 
+def _shared_by(places: DataFrame, key: str) -> DataFrame:
+    """For each value of ``key`` the first and the last document that has it, and in how many places."""
+    return places.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                   F.count(F.lit(1)).alias("size"))
+
+
 def _cut(found: DataFrame) -> DataFrame:
     """Take out the windows that begin at ``starts``; also returns the text that is left."""
 
@@ -167,9 +173,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     space.drop("groups")
 
     blocks = _anchors(texts, blocks_only=True)
-    index = blocks.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    hits = space.save(_anchors(texts, blocks_only=False).join(index, "anchor")
+    index = space.save(_shared_by(blocks, "anchor"), "index")
+    hits = space.save(attach_groups(_anchors(texts, blocks_only=False), index, ["anchor"], "size")
                       .where("doc_id != low or doc_id != high"), "hits")
+    space.drop("index")
     # Where one document alone has the block, its own windows are needed to compare with.
     single = hits.where("low = high").select("anchor").distinct()
     shared = hits.select(*DOC, "position").unionByName(
@@ -180,9 +187,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     windows = space.save(_windows(texts.join(positions, DOC)), "windows")
     space.drop("hits")
     starts = windows.select(*DOC, F.explode("windows").alias("at")).select(*DOC, "at.start", "at.window")
-    first = starts.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    first = space.save(first, "first")
-    repeats = space.save(starts.join(first.select("window", "low"), "window").where("doc_id > low")
+    first = space.save(_shared_by(starts, "window").where("low < high"), "first")
+    repeats = space.save(attach_groups(starts, first, ["window"], "size").where("doc_id > low")
                          .groupBy(*DOC).agg(F.collect_set("start").alias("starts")), "repeats")
     space.drop("windows")
     space.drop("first")
