@@ -46,6 +46,18 @@ def dedupe_hits(hits: DataFrame, key: Sequence[str] = ("repo_id", "loaded_at"),
                       *[c for c in out.columns if c not in cols])
 
 
+def combine_sightings(hits: DataFrame, payload_hits: DataFrame) -> DataFrame:
+    """One sighting per repository and run from typed hits and parsed payloads.
+
+    The lowest query id wins, then a typed hit before a payload, then the
+    lowest payload id.  A run found in both sources is one run.
+    """
+    typed = hits.withColumns({"payload_id": F.lit(None).cast("bigint"), "source_order": F.lit(0)})
+    both = union_hits(typed, payload_hits.withColumn("source_order", F.lit(1)))
+    return dedupe_hits(both, order_by=("query_id", "source_order", "payload_id")).drop(
+        "source_order", "payload_id")
+
+
 def fingerprint_hits(hits: DataFrame) -> DataFrame:
     """The change fingerprint of every deduplicated hit."""
     return dedupe_hits(hits).select("repo_id", "loaded_at",

@@ -208,6 +208,19 @@ def extend_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return Y.extend_history(_history(spark, source_dir), observations)
 
 
+def combined_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One history from every source: the imported history continued with all
+    runs of search hits and of raw payloads, written as a new version; refused
+    payloads are quarantined."""
+    stores = IngestStores(spark, workspace(spark, source_dir, "combined_history"))
+    key = _now_key()
+    payload_hits, parsed = quarantine_and_accept(stores, _raw(spark, source_dir), key)
+    sightings = H.combine_sightings(_hits(spark, source_dir), payload_hits)
+    stores.history.write_full(Y.extend_history(_history(spark, source_dir), sightings), key)
+    parsed.unpersist()
+    return stores.history.read(key)
+
+
 def snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The snapshot layer of the imported history, written as a new version."""
     table = VersionedTable(spark, workspace(spark, source_dir, "snapshot_history") + "/snapshot",
@@ -285,6 +298,12 @@ def repo_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.repo_trends(_history(spark, source_dir))
 
 
+def snapshot_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star growth of every repository from the snapshot layer, where repeated
+    current rows of the import don't repeat a repository."""
+    return T.repo_trends(snapshot_history(spark, source_dir), "dbt_valid_from", "dbt_valid_to")
+
+
 def rank_by_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trend rows ranked by absolute star growth."""
     return T.rank_by_growth(T.repo_trends(_history(spark, source_dir)))
@@ -348,10 +367,16 @@ def _labels(spark, source_dir) -> DataFrame:
     return C.classify(C.score(C.extract_features(_staging(spark, source_dir))))
 
 
-def _reports(spark, source_dir) -> DataFrame:
+def _counted_reports(spark, source_dir) -> DataFrame:
+    trends = T.repo_trends(_history(spark, source_dir))
+    labels = _labels(spark, source_dir)
+    return R.tag_reports({on: R.counted_report(trends, labels, on) for on in ("name", "repo_id")})
+
+
+def _first_reports(spark, source_dir, n: int) -> DataFrame:
     trends = T.repo_trends(_history(spark, source_dir))
     labels = _labels(spark, source_dir)
-    return R.tag_reports({"name": R.report(trends, labels, "name"),
+    return R.tag_reports({"name": R.report(trends, R.first_labels(labels, n), "name"),
                           "repo_id": R.report(trends, labels, "repo_id")})
 
 
@@ -368,27 +393,27 @@ def report_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures per category under both join keys."""
-    return R.kpis(_reports(spark, source_dir))
+    return R.kpis(_counted_reports(spark, source_dir))
 
 
 def topic_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-label summary under both join keys."""
-    return R.topic_summary(_reports(spark, source_dir))
+    return R.topic_summary(_counted_reports(spark, source_dir))
 
 
 def category_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each label's count and share under both join keys."""
-    return R.category_split(_reports(spark, source_dir))
+    return R.category_split(_counted_reports(spark, source_dir))
 
 
 def top_mover(spark: SparkSession, source_dir: str) -> DataFrame:
     """The largest absolute star gain per category under both join keys."""
-    return R.top_mover(_reports(spark, source_dir))
+    return R.top_mover(_first_reports(spark, source_dir, 1))
 
 
 def top_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest growth percents per category under both join keys."""
-    return R.top_growth(_reports(spark, source_dir))
+    return R.top_growth(_first_reports(spark, source_dir, 10))
 
 
 def ranked_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -157,3 +157,24 @@ def test_star_velocity(setup):
     got = {r.repo_id: (r.days, r.stars_per_day) for r in T.star_velocity(h).collect()}
     assert got[7] == (1.0, 30.0) and got[1] == (1.0, 11.0)
     assert got[3] == (None, None) and got[8] == (None, None)
+
+
+def test_figures_without_pairs_equal_those_of_all_pairs(setup):
+    _, trends, labels, tagged = setup
+    counted = R.tag_reports({on: R.counted_report(trends, labels, on) for on in ("name", "repo_id")})
+    for figure in (R.kpis, R.topic_summary, R.category_split):
+        assert sorted(map(str, figure(counted).collect())) == sorted(map(str, figure(tagged).collect()))
+    first = R.tag_reports({"name": R.report(trends, R.first_labels(labels, 2), "name"),
+                           "repo_id": R.report(trends, labels, "repo_id")})
+    assert sorted(R.top_mover(first).collect()) == sorted(R.top_mover(tagged).collect())
+    assert sorted(map(str, R.top_growth(first, 2).collect())) == sorted(map(str, R.top_growth(tagged, 2).collect()))
+
+
+def test_a_shared_name_does_not_multiply_counted_rows(spark, setup):
+    _, trends, _, _ = setup
+    many = trends.limit(1).selectExpr("* except (name)", "'shared' as name").crossJoin(spark.range(50)).drop("id")
+    labels = spark.range(40).selectExpr("id as repo_id", "'shared' as name", "0 as de_score", "0 as ai_score",
+                                        "if(id % 2 = 0, 'DE', 'AI') as topic_reclassified")
+    counted = R.counted_report(many, labels)
+    assert counted.count() == 100
+    assert counted.groupBy().sum("copies").first()[0] == 2000
