@@ -256,3 +256,16 @@ def test_labelled_sample_is_bounded_and_keeps_small_labels_whole(spark):
     assert {r["label"]: r["count"] for r in kept.groupBy("label").count().collect()} == {"few": 30, "most": 100}
     lowest = rows.where("label = 'most'").orderBy(F.xxhash64("doc_id")).limit(100)
     assert kept.where("label = 'most'").exceptAll(lowest).isEmpty()
+
+
+def test_parities_never_differ_more_than_the_sets():
+    numbers = np.random.default_rng(5)
+    common = numbers.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    for size, own in ((3000, 40), (100, 25), (1, 0), (0, 3)):
+        a = np.unique(np.concatenate([common[:size], numbers.integers(0, 1 << 63, own, dtype=np.uint64)]))
+        b = np.unique(common[: size - own // 2] if size else common[:0])
+        both = near_duplicates.parities(np.concatenate([a, b]), np.array([len(a), len(b)]))
+        first, second = both.reshape(2, -1)
+        differing = int(np.bitwise_count((first ^ second).view(np.uint64)).sum())
+        assert differing <= len(np.setxor1d(a, b))
+        assert (differing == 0) == np.array_equal(a, b)
