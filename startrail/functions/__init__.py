@@ -10,6 +10,7 @@ from startrail.functions.keywords import (
     KeywordRule,
     classify_label,
     flag_columns,
+    keywords_found,
     score_columns,
     search_text,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "fingerprint",
     "flag_columns",
     "growth_pct",
+    "keywords_found",
     "ntz",
     "score_columns",
     "search_text",

@@ -94,6 +94,16 @@ def flag_columns(text: Column, name: Column, language: Column,
     return [_rule_column(r, text, lower_name, language).alias(r.flag) for r in rules]
 
 
+def keywords_found(text: Column, name: Column, rules: Sequence[KeywordRule] = KEYWORD_RULES) -> Column:
+    """Every keyword of ``rules`` that the search text holds, overlapping ones
+    included, as an array; keywords for names are searched in the name alone.
+    Tests of the language column play no part."""
+    lower_name = F.lower(name)
+    tests = [F.when(text.contains(k), F.lit(k)) for r in rules for k in r.text]
+    tests += [F.when(lower_name.contains(k), F.lit(k)) for r in rules for k in r.name_only]
+    return F.array_distinct(F.array_compact(F.array(*tests)))
+
+
 def score_columns(weights: Mapping[str, Mapping[str, int]] = SCORE_WEIGHTS) -> list[Column]:
     """Weighted flag sums, one column per score."""
     out = []

@@ -19,7 +19,9 @@ from startrail.functions.timestamps import ntz
 from startrail.operators import classify as C
 from startrail.operators import history as Y
 from startrail.operators import hits as H
+from startrail.operators import momentum as M
 from startrail.operators import reports as R
+from startrail.operators import sketches as S
 from startrail.operators import trends as T
 from startrail.plans.dashboard import refresh_dashboard
 from startrail.plans.ingest import (
@@ -36,6 +38,7 @@ from startrail.plans.models import build_models
 from startrail.schemas import HISTORY, SNAPSHOT, STAGING, TRENDS
 from startrail.sources.raw import (
     REJECTED_COLUMNS,
+    accepted,
     land_raw,
     parse_raw,
     read_landed,
@@ -342,6 +345,49 @@ def hits_to_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.read(table.write(trends, key).key)
 
 
+# Momentum over everything collected.
+
+def _readings(spark, source_dir, keep=()) -> DataFrame:
+    return M.star_readings(_history(spark, source_dir), _hits(spark, source_dir), _staging(spark, source_dir),
+                           accepted(parse_raw(_raw(spark, source_dir))), keep=keep)
+
+
+def _sightings(spark, source_dir) -> DataFrame:
+    return H.combine_sightings(_hits(spark, source_dir), accepted(parse_raw(_raw(spark, source_dir))))
+
+
+def momentum_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repositories that are gaining stars, and when their rise began."""
+    return M.momentum_start(_readings(spark, source_dir))
+
+
+def weekly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every repository's star growth in each week, ranked within the week."""
+    return M.weekly_growth(_readings(spark, source_dir))
+
+
+def category_momentum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repositories, stars and growth of each keyword label, week by week."""
+    return M.category_momentum(_readings(spark, source_dir, M.LABEL_TEXTS))
+
+
+def keyword_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Week by week, the keywords found most in repositories that gain stars."""
+    return M.keyword_trends(_sightings(spark, source_dir))
+
+
+def label_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repositories whose keyword label changed between two runs, and when."""
+    return M.label_changes(_sightings(spark, source_dir))
+
+
+def run_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct repositories over the last run, week and month of every run,
+    from one stored sketch per run and topic."""
+    table = VersionedTable(spark, workspace(spark, source_dir, "run_sketches") + "/sketches")
+    return S.span_estimates(table.read(table.write(S.run_sketches(_hits(spark, source_dir)), _now_key()).key))
+
+
 # Model build and dashboard.
 
 def transform_models(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -506,3 +506,93 @@ SELECT repo_id, name, current_stars, prev_stars, current_stars - prev_stars AS s
   CASE WHEN days > 0 THEN (current_stars - prev_stars) / days END AS stars_per_day
 FROM j
 """
+
+_PARSED = f"({PARSED_PAYLOADS_SQL})"
+
+
+def _readings(*more: str) -> str:
+    """Rows with stars of all four tables, with ``more`` of their columns."""
+    cols = ", ".join(("stars", *more))
+    return " UNION ALL ".join(
+        f"SELECT repo_id, {time} AS read_at, {cols} FROM {table} WHERE stars IS NOT NULL"
+        for table, time in (("repo_history", "start_date"), ("search_hits", "loaded_at"),
+                            ("staging_cleaned", "loaded_at"), (_PARSED, "loaded_at")))
+
+
+_READINGS = f"SELECT repo_id, read_at, max(stars) AS stars FROM ({_readings()}) GROUP BY repo_id, read_at"
+
+MOMENTUM_START_SQL = f"""
+WITH r AS ({_READINGS}),
+s AS (SELECT *, lag(stars) OVER (PARTITION BY repo_id ORDER BY read_at) AS before FROM r),
+rise AS (SELECT s.* FROM s WHERE NOT EXISTS (
+  SELECT 1 FROM s f WHERE f.repo_id = s.repo_id AND f.stars < f.before AND f.read_at > s.read_at))
+SELECT repo_id, min(read_at) FILTER (stars > before) AS started_at,
+  max(read_at) FILTER (stars > before) AS last_gain_at, arg_min(stars, read_at) AS base_stars,
+  arg_max(stars, read_at) AS current_stars, arg_max(stars, read_at) - arg_min(stars, read_at) AS gained
+FROM rise GROUP BY repo_id HAVING arg_max(stars, read_at) > arg_min(stars, read_at)
+"""
+
+WEEKLY_GROWTH_SQL = f"""
+WITH r AS ({_READINGS}),
+w AS (SELECT DISTINCT repo_id, CAST(date_trunc('week', read_at) AS DATE) AS week_start FROM r),
+g AS (SELECT week_start, repo_id,
+    (SELECT arg_max(stars, read_at) FROM r WHERE r.repo_id = w.repo_id
+       AND read_at < week_start + INTERVAL 7 DAY) AS stars,
+    (SELECT arg_max(stars, read_at) FROM r WHERE r.repo_id = w.repo_id AND read_at < week_start) AS prev_stars
+  FROM w)
+SELECT week_start, repo_id, stars, prev_stars, stars - prev_stars AS star_growth,
+  {_growth_pct('stars', 'prev_stars')} AS growth_pct,
+  CAST(row_number() OVER (PARTITION BY week_start ORDER BY stars - prev_stars DESC NULLS LAST, repo_id)
+    AS INTEGER) AS growth_rank
+FROM g
+"""
+
+CATEGORY_MOMENTUM_SQL = f"""
+WITH r AS (SELECT repo_id, read_at, arg_max(stars, rank) AS stars, arg_max(label, rank) AS label FROM (
+    SELECT repo_id, read_at, stars, topic_reclassified AS label,
+      stars * 4 - CASE topic_reclassified WHEN 'AI' THEN 1 WHEN 'DE' THEN 2 ELSE 3 END AS rank
+    FROM ({_labelled('(' + _readings('name', 'description', 'language') + ')')})) GROUP BY repo_id, read_at),
+w AS (SELECT DISTINCT CAST(date_trunc('week', read_at) AS DATE) AS week_start FROM r),
+s AS (SELECT week_start, repo_id, arg_max(stars, read_at) AS stars, arg_max(label, read_at) AS label,
+    arg_max(stars, read_at) FILTER (read_at < week_start) AS before
+  FROM w JOIN r ON read_at < week_start + INTERVAL 7 DAY GROUP BY week_start, repo_id)
+SELECT week_start, label AS topic_reclassified, count(*) AS repos, CAST(sum(stars) AS BIGINT) AS total_stars,
+  CAST(coalesce(sum(stars - before), 0) AS BIGINT) AS star_growth, count(*) FILTER (stars > before) AS rising_repos
+FROM s GROUP BY week_start, label
+"""
+
+_SIGHTINGS = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY repo_id, loaded_at
+  ORDER BY query_id, source_order, payload_id) AS pick FROM (
+  SELECT repo_id, loaded_at, name, description, language, stars, query_id, 0 AS source_order,
+    NULL AS payload_id FROM search_hits
+  UNION ALL SELECT repo_id, loaded_at, name, description, language, stars, query_id, 1, payload_id
+  FROM {_PARSED})) WHERE pick = 1
+"""
+
+_KEYWORDS = ("dbt", "pipeline", "etl", "elt", "ingestion", "data engineer", "orchestration", "data stack",
+             "data quality", "warehousing", "analytics database", "workflow engine", "business intelligence",
+             "compare tables", "data-engineering", "airflow", "prefect", "dag", "spark", "bigquery", "warehouse",
+             "llm", "gpt", "transformer", "langchain", "llama", "huggingface", "autogpt", "ollama", "webui",
+             "agent", "claude", "codex", "embedding", "vector", "rag", "machine learning", "deep learning",
+             "neural", "tensorflow", "pytorch", "scikit", "automl", "mlops", "ai-driven", "scrape", "jupyterlab")
+
+KEYWORD_TRENDS_SQL = f"""
+WITH s AS ({_SIGHTINGS}),
+w AS (SELECT DISTINCT ON (repo_id, week_start) *, lower(coalesce(name, '') || ' ' || coalesce(description, '')) AS txt
+  FROM (SELECT *, CAST(date_trunc('week', loaded_at) AS DATE) AS week_start FROM s)
+  ORDER BY repo_id, week_start, loaded_at DESC),
+r AS (SELECT w.*, coalesce(stars > lag(stars) OVER (PARTITION BY repo_id ORDER BY week_start), false) AS rising FROM w),
+k AS (SELECT unnest([{', '.join(f"'{k}'" for k in _KEYWORDS)}]) AS keyword),
+c AS (SELECT week_start, keyword, count(*) AS repos, count(*) FILTER (rising) AS rising_repos FROM r JOIN k
+  ON CASE keyword WHEN 'data-engineering' THEN contains(lower(name), keyword) ELSE contains(txt, keyword) END
+  GROUP BY week_start, keyword)
+SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY rising_repos DESC, keyword) AS INTEGER)
+  AS keyword_rank FROM c
+"""
+
+LABEL_CHANGES_SQL = f"""
+SELECT repo_id, loaded_at AS changed_at, name, old_label, topic_reclassified AS new_label FROM (
+  SELECT *, lag(topic_reclassified) OVER (PARTITION BY repo_id ORDER BY loaded_at) AS old_label
+  FROM ({_labelled('(' + _SIGHTINGS + ')')})) WHERE old_label <> topic_reclassified
+"""

@@ -33,7 +33,9 @@ PAIRS = {
     "hits_to_trends": R.LATEST_GROWTH_FROM_HITS_SQL, "trends_as_of": R.TRENDS_AS_OF_SQL,
     "top_starred": R.TOP_STARRED_SQL, "top_history": R.TOP_HISTORY_SQL,
     "freshness": R.FRESHNESS_SQL, "shared_names": R.SHARED_NAMES_SQL,
-    "star_velocity": R.STAR_VELOCITY_SQL,
+    "star_velocity": R.STAR_VELOCITY_SQL, "momentum_start": R.MOMENTUM_START_SQL,
+    "weekly_growth": R.WEEKLY_GROWTH_SQL, "category_momentum": R.CATEGORY_MOMENTUM_SQL,
+    "keyword_trends": R.KEYWORD_TRENDS_SQL, "label_changes": R.LABEL_CHANGES_SQL,
 }
 
 
