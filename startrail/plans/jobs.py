@@ -23,11 +23,13 @@ from startrail.operators import momentum as M
 from startrail.operators import reports as R
 from startrail.operators import sketches as S
 from startrail.operators import trends as T
+from startrail.plans.daily import run_day
 from startrail.plans.dashboard import refresh_dashboard
 from startrail.plans.ingest import (
     IngestStores,
     apply_run,
     catch_up,
+    compact_history,
     content_tag,
     ensure_history,
     merge_run,
@@ -37,6 +39,7 @@ from startrail.plans.ingest import (
 from startrail.plans.models import build_models
 from startrail.schemas import HISTORY, SNAPSHOT, STAGING, TRENDS
 from startrail.sources.raw import (
+    PARSED_COLUMNS,
     REJECTED_COLUMNS,
     accepted,
     land_raw,
@@ -48,7 +51,7 @@ from startrail.sources.store import HistoryTable, VersionedTable, format_key
 from startrail.sources.tables import read_table
 
 # Bump when the meaning of stored state changes, so old state is not reused.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 AS_OF_STATE_TS = datetime(2024, 2, 15)
 TRENDS_AS_OF_TS = datetime(2024, 3, 1)
@@ -217,10 +220,9 @@ def combined_history(spark: SparkSession, source_dir: str) -> DataFrame:
     payloads are quarantined."""
     stores = IngestStores(spark, workspace(spark, source_dir, "combined_history"))
     key = _now_key()
-    payload_hits, parsed = quarantine_and_accept(stores, _raw(spark, source_dir), key)
+    payload_hits = quarantine_and_accept(stores, _raw(spark, source_dir), key).select(*PARSED_COLUMNS)
     sightings = H.combine_sightings(_hits(spark, source_dir), payload_hits)
     stores.history.write_full(Y.extend_history(_history(spark, source_dir), sightings), key)
-    parsed.unpersist()
     return stores.history.read(key)
 
 
@@ -258,8 +260,7 @@ def land_raw_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 def parse_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed hits of the accepted payloads; refused ones are quarantined."""
     stores = IngestStores(spark, workspace(spark, source_dir, "parse_payloads"))
-    hits, _ = quarantine_and_accept(stores, _raw(spark, source_dir), _now_key())
-    return hits
+    return quarantine_and_accept(stores, _raw(spark, source_dir), _now_key()).select(*PARSED_COLUMNS)
 
 
 def rejected_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,6 +289,22 @@ def catch_up_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return stores.history.read()
 
 
+def history_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history after every landed run, folded into one version and read back from it."""
+    history = _history(spark, source_dir)
+    stores = IngestStores(spark, f"{workspace(spark, source_dir, 'history_compaction')}/{content_tag(history)}")
+    catch_up(stores, _raw(spark, source_dir), history)
+    return stores.history.read(compact_history(stores).key)
+
+
+def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole daily job: every pending run ingested and merged, the snapshot
+    layer and all models built, and every repository's growth with its label."""
+    history = _history(spark, source_dir)
+    stores = IngestStores(spark, f"{workspace(spark, source_dir, 'daily_run')}/{content_tag(history)}")
+    return run_day(stores, _raw(spark, source_dir), history)
+
+
 def replay_raw_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the whole history by replaying every stored raw run."""
     stores = IngestStores(spark, workspace(spark, source_dir, "replay_raw_history"))

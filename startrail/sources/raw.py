@@ -1,10 +1,11 @@
 """The raw layer: search payloads stored unchanged, and their typing.
 
 Payloads are landed byte for byte in a store partitioned by load date, so
-history can always be rebuilt from what the collector received.  Landing a
-date again replaces only that date: each landing is a new committed
-directory under ``load_date=<date>/`` and readers take the newest one per
-date, so nothing is deleted and a failed landing leaves the old one readable.
+history can always be rebuilt from what the collector received.  Each landing
+is one new folder with a partition per date, complete once Spark commits it.
+Readers take every date from the newest landing that has it.  So landing a
+date again replaces only that date, nothing is deleted, and a failed landing
+leaves the old one readable.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from startrail.schemas import LANDED_PAYLOADS, RAW_PAYLOADS
-from startrail.sources.store import format_key, is_committed, list_dirs
+from startrail.sources.store import committed_dirs, format_key, list_dirs
 
 _LANDING = "landing="
 
@@ -31,48 +32,34 @@ def with_load_date(raw: DataFrame) -> DataFrame:
     return raw.withColumn("load_date", F.to_date("loaded_at"))
 
 
-def land_raw(raw: DataFrame, path: str, landing_key: str | None = None,
-             dates: list | None = None) -> list[str]:
+def land_raw(raw: DataFrame, path: str, landing_key: str | None = None) -> None:
     """Land payloads unchanged under ``path``, partitioned by load date.
 
-    Every date present in ``raw`` gets a new committed landing holding exactly
-    the input rows of that date; dates not in ``raw`` are untouched.  Returns
-    the landed dates.  Landing is one Spark job per date, each written in
-    parallel by the executors.  ``dates`` may name the load dates present
-    when the caller knows them (one run lands on one date), which saves a
-    job to find them.
+    Every date in ``raw`` is replaced by exactly the input rows of that date,
+    all of them at once when the write commits; other dates are untouched.
+    One write lands any number of dates.  Rows are gathered by date, so a date
+    gets few files, and a date with very many rows is split among tasks.
     """
     key = landing_key or format_key(datetime.now(timezone.utc).replace(tzinfo=None))
-    landed = with_load_date(raw.select(*RAW_PAYLOADS.fieldNames()))
-    if dates is None:
-        # The distinct dates of one delivery: one row per day, so small.
-        dates = sorted(r[0] for r in landed.select("load_date").distinct().collect())
-    for d in dates:
-        target = f"{path.rstrip('/')}/load_date={d.isoformat()}/{_LANDING}{key}-{uuid.uuid4().hex[:12]}"
-        (landed.where(F.col("load_date") == F.lit(d)).drop("load_date")
-         .write.mode("errorifexists").parquet(target))
-    return [d.isoformat() for d in dates]
-
-
-def landed_paths(spark: SparkSession, path: str) -> list[str]:
-    """The newest committed landing of every date in the store."""
-    root = path.rstrip("/")
-    out = []
-    for date_dir in list_dirs(spark, root):
-        if not date_dir.startswith("load_date="):
-            continue
-        landings = [n for n in list_dirs(spark, f"{root}/{date_dir}")
-                    if n.startswith(_LANDING) and is_committed(spark, f"{root}/{date_dir}/{n}")]
-        if landings:
-            # Keys sort by landing time; the newest landing of a date wins.
-            newest = max(landings, key=lambda n: n[len(_LANDING):].rsplit("-", 1)[0])
-            out.append(f"{root}/{date_dir}/{newest}")
-    return out
-
-
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed store: every payload of the newest landing of each date."""
-    paths = landed_paths(spark, path)
+    landed = with_load_date(raw.select(*RAW_PAYLOADS.fieldNames())).hint("rebalance", F.col("load_date"))
+    target = f"{path.rstrip('/')}/{_LANDING}{key}-{uuid.uuid4().hex[:12]}"
+    landed.write.mode("errorifexists").partitionBy("load_date").parquet(target)
+
+
+def landed_paths(spark: SparkSession, path: str) -> dict[str, str]:
+    """For every landed date (as ISO text) its folder in the newest landing that has it."""
+    newest = {}
+    # Keys sort by landing time.
+    for landing in committed_dirs(spark, path, _LANDING):
+        for date_dir in list_dirs(spark, f"{path.rstrip('/')}/{landing}"):
+            newest[date_dir.removeprefix("load_date=")] = f"{path.rstrip('/')}/{landing}/{date_dir}"
+    return newest
+
+
+def read_landed(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
+    """The landed store: every payload of the newest landing of each date, or of ``dates`` only."""
+    wanted = None if dates is None else {d.isoformat() for d in dates}
+    paths = [p for d, p in landed_paths(spark, path).items() if wanted is None or d in wanted]
     schema = StructType(LANDED_PAYLOADS.fields + [StructField("landing", StringType())])
     if not paths:
         return spark.createDataFrame([], LANDED_PAYLOADS)
@@ -126,8 +113,8 @@ REJECTED_COLUMNS = ["payload_id", "loaded_at", "landed_at", "payload", "reason"]
 def parse_raw(raw: DataFrame) -> DataFrame:
     """Payload rows with their typed fields and refusal ``reason`` in one pass.
 
-    Split with ``accepted`` and ``rejected``; persist the result first when
-    both halves are used, so each payload is parsed once.
+    Split with ``accepted`` and ``rejected``; store the result first when both
+    halves are used, so each payload is parsed once.
     """
     keep = [c for c in raw.columns if c != "load_date"]
     # Parsed once per payload in its own projection; every field reads it.  The parser
@@ -142,9 +129,9 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     return with_v.select(*keep, *[c.alias(n) for n, c in cols.items()])
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """Typed search hits of the accepted payloads."""
-    return parsed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+def accepted(parsed: DataFrame, *more: str) -> DataFrame:
+    """Typed search hits of the accepted payloads, with ``more`` columns."""
+    return parsed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS, *more)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

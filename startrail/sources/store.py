@@ -68,6 +68,11 @@ class Version:
     def dirname(self) -> str:
         return f"{_PREFIX}{self.key}-{self.attempt}"
 
+    @property
+    def is_base(self) -> bool:
+        """Whether a history version holds the whole history by itself."""
+        return self.attempt.startswith("base")
+
 
 def _parse(name: str) -> Version | None:
     if not name.startswith(_PREFIX):
@@ -136,6 +141,29 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(f"{self.path}/{version.dirname}")
 
+    def path_of(self, key: str) -> str:
+        """Where the committed version ``key`` lies."""
+        version = self.find(key)
+        if version is None:
+            raise FileNotFoundError(f"no committed version of {self.path} with key {key}")
+        return f"{self.path}/{version.dirname}"
+
+    def read_keys(self, keys: list[str]) -> DataFrame:
+        """Several committed versions as one table."""
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.path}/{v.dirname}" for v in self.versions() if v.key in set(keys)])
+
+    def read_partition(self, column: str, value: str) -> DataFrame:
+        """The rows of one partition in all committed versions; no file of
+        another partition is opened."""
+        fs, _ = _hadoop_fs(self.spark, self.path)
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_PREFIX}*/{column}={value}")
+        holding = {s.getPath().getParent().getName() for s in fs.globStatus(pattern) or []}
+        paths = [f"{self.path}/{v.dirname}/{column}={value}" for v in self.versions() if v.dirname in holding]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).withColumn(column, F.lit(value))
+
     def exists(self) -> bool:
         return self.latest() is not None
 
@@ -233,7 +261,7 @@ class HistoryTable:
         if not versions:
             raise FileNotFoundError(f"no committed version of {self.path}")
         target = versions[-1]
-        bases = [i for i, v in enumerate(versions) if v.attempt.startswith("base")]
+        bases = [i for i, v in enumerate(versions) if v.is_base]
         versions = versions[bases[-1]:] if bases else versions
         reader = self.spark.read.schema(self.schema)
         empty = self.spark.createDataFrame([], self.schema)

@@ -11,7 +11,7 @@ from startrail.operators.trends import trends_from_observations
 from startrail.plans.ingest import run_batch
 from startrail.schemas import RAW_PAYLOADS, SEARCH_HITS
 from startrail.sources.raw import accepted, parse_raw
-from startrail.streaming.history import stream_history
+from startrail.streaming.history import StreamState, stream_history
 from startrail.streaming.landing import land_stream
 from startrail.streaming.trends import stream_trends
 
@@ -83,6 +83,29 @@ def test_stream_history_restarts_and_quarantines_late_runs(spark, scratch):
     assert not got.where(F.col("start_date") == F.lit(R2)).count()
 
 
+def test_rows_that_land_together_with_a_later_run_are_applied(spark, scratch):
+    """Made-up payloads: run 2 begins to land at the moment the last rows of run
+    1 do, and a micro-batch ends between them."""
+    def row(pid, run, landed, repo):
+        return (pid, 1, "DE", run, landed, f'{{"id": {repo}, "name": "r{repo}", "stargazers_count": 1}}')
+
+    tie, later = R2 + timedelta(hours=1), R2 + timedelta(hours=2)
+    steps = [[row(1, R1, R1, 1), row(2, R2, tie, 2)], [row(3, R1, tie, 3)], [row(4, R2, later, 4), row(5, R1, later, 5)],
+             [row(6, R2, later, 6)]]
+    seen = []
+    for n, rows in enumerate(steps):
+        spark.createDataFrame(rows, RAW_PAYLOADS).coalesce(1).write.parquet(f"{scratch}/feed/arrival-{n}")
+        got = stream_history(spark, f"{scratch}/feed/arrival-*", f"{scratch}/state", f"{scratch}/ckpt")
+        seen.append({(r.repo_id, r.start_date) for r in got.collect()})
+    assert seen == [{(1, R1), (2, R2)}, {(1, R1), (2, R2), (3, R1)}, {(1, R1), (2, R2), (3, R1), (4, R2)},
+                    {(1, R1), (2, R2), (3, R1), (4, R2), (6, R2)}]
+    state = StreamState(spark, f"{scratch}/state")
+    assert [r.payload_id for r in state.late.read_all().collect()] == [5]
+    # Run 1 is complete and stored; run 2 can still grow and is provisional.
+    assert {r.start_date for r in state.ingest.history.read().collect()} == {R1}
+    assert {r.repo_id for r in state.provisional.read().collect()} == {1, 2, 3, 4, 6}
+
+
 def hits_rows():
     """Made-up hits: the second run lands three days late, one repo changes
     only its description, one row arrives twice."""
