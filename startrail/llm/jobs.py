@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startrail.llm import (benchmark_overlap, exact_duplicates, language, near_duplicates, packing,
-                           quality, repeated_passages, token_files, token_totals)
+from startrail.llm import (benchmark_overlap, exact_duplicates, hard_negatives, language, near_duplicates, packing,
+                           phrases, quality, repeated_passages, token_files, token_totals)
 from startrail.llm.storage import Workspace
 from startrail.llm.tokens import read_tokenizer
 
@@ -80,3 +80,15 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     totals = token_totals.TokenTotals(spark, f"{Workspace(spark, 'token-totals').root}/totals")
     totals.commit("documents", token_totals.changes(None, counted))
     return totals.totals()
+
+
+def mine_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Mine hard negatives for every fiftieth vector among all ``embeddings``."""
+    rows = embeddings.select(F.col("vec_id").alias("row_id"), "label",
+                             hard_negatives.quantized(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("row_id") % 50 == 0)
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Mine the phrases of each language whose words keep together."""
+    return phrases.mine_phrases(table(spark, folder, "documents"))
