@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startrail.llm import (benchmark_overlap, exact_duplicates, hard_negatives, language, near_duplicates, packing,
+from startrail.llm import (benchmark_overlap, exact_duplicates, hard_negatives, language, language_model, near_duplicates, packing,
                            phrases, quality, repeated_passages, token_files, token_totals)
 from startrail.llm.storage import Workspace
 from startrail.llm.tokens import read_tokenizer
@@ -92,3 +92,14 @@ def mine_hard_negatives(embeddings: DataFrame) -> DataFrame:
 def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Mine the phrases of each language whose words keep together."""
     return phrases.mine_phrases(table(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a language model learned from four fifths of them."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    space = Workspace(spark, "language-model")
+    model = language_model.fit(docs.where(~held_out), space)
+    return language_model.score_documents(docs, model, space).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
