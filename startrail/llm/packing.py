@@ -120,6 +120,14 @@ def pack(examples: Iterable[Example], limits: Limits) -> Iterator[tuple[int, int
         sequence += 1
 
 
+def _with_end(batch: pa.RecordBatch, tokenizer: str, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
+    """The id and token ids of each row (doc_id, text), the end id last."""
+    for first, sizes, ids in encoder(tokenizer).encode_texts(batch.column(1)):
+        ends = np.cumsum(sizes)
+        ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+        yield from zip(batch.column(0).slice(first, len(sizes)).to_pylist(), np.split(ids, ends[:-1]))
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(),
                    with_ids: bool = True) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and pack them; one row for each piece.
@@ -135,12 +143,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        end = np.array([end_id], np.int32)
         first = TaskContext.get().partitionId() << 32
-        examples = (Example(doc_id, np.concatenate([encode(text), end]))
-                    for batch in batches for at in range(0, len(batch), WAITING)
-                    for doc_id, text in zip(*[c.slice(at, WAITING).to_pylist() for c in batch.columns]))
+        examples = (Example(doc_id, ids) for batch in batches for doc_id, ids in _with_end(batch, tokenizer, end_id))
         rows = []
         for sequence, offset, example, start, length in pack(examples, limits):
             ids = example.ids[start: start + length]

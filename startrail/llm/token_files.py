@@ -42,18 +42,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
                         ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        end = np.array([end_id], np.int32)
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                ids = [x for text in part.column(1).to_pylist() for x in (encode(text), end)]
-                counts = np.fromiter(map(len, ids), np.int64).reshape(-1, 2).sum(axis=1)
+            for first, sizes, ids in encoder(tokenizer).encode_texts(batch.column(1)):
+                counts = sizes + 1
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(np.full(len(part), shard, np.int32)),
+                    batch.column(0).slice(first, len(counts)), pa.array(np.full(len(counts), shard, np.int32)),
                     pa.array(before + np.cumsum(counts) - counts), pa.array(counts),
-                    lists(pa.array(np.concatenate(ids)), counts)], schema=schema)
+                    lists(pa.array(np.insert(ids, np.cumsum(sizes), end_id)), counts)], schema=schema)
                 before += int(counts.sum())
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -8,6 +8,7 @@ changes nothing.  Reading adds up a few rows for each batch, never documents.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ def token_count(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        encode = encoder(tokenizer).encode
-        return pa.array([len(encode(t)) for t in texts.to_pylist()], pa.int64())
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *[
+            sizes for _, sizes, _ in encoder(tokenizer).encode_texts(texts)]]))
 
     return count(text.cast("string"))
 

@@ -58,6 +58,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def byte_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """A hash of the bytes from each ``begin`` to its ``end``, wherever they lie."""
+    up, down = _power_tables(len(data))
+    total = np.zeros(len(data) + 1, U64)
+    np.cumsum(values[data] * up[: len(data)], out=total[1:])
+    return mix((total[end] - total[begin]) * down[begin])
+
+
 @dataclass
 class Words:
     """Words of the texts ``first_text`` onward; ``bounds[i]`` is the index of
@@ -115,11 +123,7 @@ def split_words(texts: pa.Array, separators: np.ndarray, fold_case: bool) -> Ite
         opens[touching] = True
         closes[touching] = True
         begin, end = np.flatnonzero(opens), np.flatnonzero(closes)
-        up, down = _power_tables(len(piece))
-        total = np.zeros(len(piece) + 1, U64)
-        np.cumsum(values[piece] * up[: len(piece)], out=total[1:])
-        yield Words(first, piece, begin, end, mix((total[end] - total[begin]) * down[begin]),
-                    np.searchsorted(begin, cuts))
+        yield Words(first, piece, begin, end, byte_hashes(piece, begin, end, values), np.searchsorted(begin, cuts))
         first = last
 
 
