@@ -2,8 +2,9 @@
 
 The index is a table bucketed and sorted by digest, with one row for each
 text seen so far and the document that stands for it.  New documents are
-reduced to digests, grouped, and joined with the index by a sort-merge join
-that does not shuffle the index.  Texts that it lacks are then appended.
+reduced to digests and grouped.  A sort-merge anti-join, which does not shuffle
+the index, finds the texts that it lacks, and these are appended.  What stands
+for a text is then read from the index, for new and known texts alike.
 """
 
 from __future__ import annotations
@@ -35,6 +36,13 @@ class DigestIndex:
             LOCATION '{folder}'""")
         self.buckets = int(buckets)
 
+    @staticmethod
+    def new(spark: SparkSession) -> DigestIndex:
+        """An empty index in a new folder."""
+        folder = Workspace(spark, "digest-index").root
+        buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return DigestIndex(spark, f"{folder}/index", "digests_" + folder.rpartition("-")[2], buckets)
+
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -45,7 +53,7 @@ class DigestIndex:
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.name))
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
+def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Tell for each document which one stands for its text.
 
     Returns doc_id, keep_id, group_size (documents of this call with that
@@ -62,13 +70,9 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
                                      text_digest(F.col("text")).alias("digest")), "digests")
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"),
                                            F.count(F.lit(1)).alias("group_size"))
-    if index:
-        known = index.table().select("digest", F.col("keep_id").alias("known_id"))
-        groups = groups.join(known, "digest", "left").select(
-            "digest", F.coalesce("known_id", "keep_id").alias("keep_id"), "group_size")
     groups = space.save(groups, "groups")
-    if index:
-        index.add(groups.where("keep_id is not null"))
+    index.add(groups.where("keep_id is not null"))
+    groups = space.save(groups.drop("keep_id").join(index.table(), "digest", "left"), "indexed")
     return attach_groups(digests, groups, ["digest"], "group_size").select(
         "doc_id", "keep_id", "group_size",
         F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),

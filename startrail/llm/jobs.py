@@ -28,11 +28,7 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Enter all documents into a new digest index and tell which stay."""
-    space = Workspace(spark, "digest-index")
-    name = "digests_" + space.root.rpartition("-")[2]
-    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    index = exact_duplicates.DigestIndex(spark, f"{space.root}/index", name, buckets)
-    return exact_duplicates.deduplicate(table(spark, folder, "documents"), index)
+    return exact_duplicates.deduplicate(table(spark, folder, "documents"), exact_duplicates.DigestIndex.new(spark))
 
 
 def store_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,15 +67,10 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
         "predicted", (F.col("score") >= quality.KEEP_FROM).cast("int"))
 
 
-def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Enter the token counts of all documents into new totals and return these."""
-    version = "byte_bpe_50k"
-    counted = table(spark, folder, "documents").select(
-        "doc_id", "source", "lang", F.lit(version).alias("tokenizer"),
-        token_totals.token_count(F.col("text"), read_tokenizer(f"{version}.json")).alias("n_tokens"))
-    totals = token_totals.TokenTotals(spark, f"{Workspace(spark, 'token-totals').root}/totals")
-    totals.commit("documents", token_totals.changes(None, counted))
-    return totals.totals()
+def count_tokens(docs: DataFrame, version: str = "byte_bpe_50k") -> DataFrame:
+    """Every document's number of tokens under one tokenizer, as totals take it."""
+    return docs.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer"),
+                       token_totals.token_count(F.col("text"), read_tokenizer(f"{version}.json")).alias("n_tokens"))
 
 
 def mine_hard_negatives(embeddings: DataFrame) -> DataFrame:
@@ -98,8 +89,7 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a language model learned from four fifths of them."""
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
-    space = Workspace(spark, "language-model")
-    model = language_model.fit(docs.where(~held_out), space)
-    return language_model.score_documents(docs, model, space).select(
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

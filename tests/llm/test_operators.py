@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from startrail.llm import (benchmark_overlap, chats, exact_duplicates, language, near_duplicates, packing, quality,
                            repeated_passages, token_files, token_totals)
@@ -63,10 +64,16 @@ def empty(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_tokenizer(texts, name):
-    encoder, rng = TextEncoder(read_tokenizer(name)), random.Random(5)
+    untouched, encoder, rng = Tokenizer.from_str(read_tokenizer(name)), TextEncoder(read_tokenizer(name)), random.Random(5)
     parts = ["a", " ", "\n", "\u3000", "é", "\u0301", "12", "'s", "!!", "<|endoftext|>", "\t", "\0", "日本", "   ", "Word"]
-    for text in [*texts.values(), *("".join(rng.choices(parts, k=12)) for _ in range(3000))]:
-        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    all_texts = [*texts.values(), *("".join(rng.choices(parts, k=12)) for _ in range(3000))]
+    expected = [untouched.encode(text or "", add_special_tokens=False).ids for text in all_texts]
+    found = [part.tolist() for _, sizes, ids in encoder.encode_texts(pa.array(all_texts))
+             for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == expected
+    assert [encoder.encode(text).tolist() for text in all_texts[-50:]] == expected[-50:]
+    plain = TextEncoder(read_tokenizer(name), special_as_text=True)
+    assert len(plain.encode("a <|endoftext|>")) > len(encoder.encode("a <|endoftext|>"))
 
 
 def test_packed_pieces_hold_every_id_once(docs, texts, odd, empty):
@@ -115,8 +122,12 @@ def test_exact_duplicates_and_index(spark, docs, texts, odd, empty):
     assert index.table().count() == len(groups)
     later = spark.createDataFrame([(99, texts[1]), (98, "new")], "doc_id long, text string")
     assert {r.doc_id: r.keep_id for r in exact_duplicates.deduplicate(later, index).collect()} == {99: 11, 98: 98}
-    assert exact_duplicates.deduplicate(odd).count() == 4
-    assert exact_duplicates.deduplicate(empty).count() == 0
+    # What stands for a text is what the index says.
+    index.add(spark.createDataFrame([(bytearray(hashlib.sha256(b"other").digest()), 1000)], "digest binary, keep_id long"))
+    other = spark.createDataFrame([(5, "Other")], "doc_id long, text string")
+    assert [(r.keep_id, r.kept) for r in exact_duplicates.deduplicate(other, index).collect()] == [(1000, False)]
+    assert exact_duplicates.deduplicate(odd, index).count() == 4
+    assert exact_duplicates.deduplicate(empty, index).count() == 0
 
 
 def test_near_duplicates(docs, texts, odd, empty):
