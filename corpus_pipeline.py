@@ -3,10 +3,16 @@
 Each stage takes (spark, docs, folder of tables) and returns the documents that
 it keeps, with the columns they came with; the last returns packed pieces.
 ``run`` writes every stage's result to shared storage before the next begins.
+
+Stages tell documents apart by row, so repeated, missing and shared doc_ids do
+no harm.  Null texts count as empty.  Empty texts are copies of each other, but
+near copies of nothing and free of benchmark passages.  An empty table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,32 +22,36 @@ from startrail.llm.storage import Workspace
 from startrail.llm.tokens import read_tokenizer
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose doc_id isn't in ``dropped``; rows without doc_id stay."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(ids, docs["doc_id"] == ids["_dropped_id"], "left_anti")
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drop the rows that ``find`` returns.  It gets the texts with the number of
+    their row as doc_id; numbers are stored first, so they never change."""
+    space = Workspace(docs.sparkSession, "numbered")
+    rows = space.save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    found = find(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"))
+    return rows.join(found, "row", "left_anti").select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit(docs, table(spark, folder, "labels"))
-    return docs.withColumn("_score", quality.quality_score(docs["text"], model)).where(
-        F.col("_score") >= quality.KEEP_FROM).drop("_score")
+    return docs.where(quality.quality_score(docs["text"], model) >= quality.KEEP_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text."""
-    return without(docs, exact_duplicates.deduplicate(docs).where("not kept"))
+    """Keep one document of each text, the last row, by an index of digests."""
+    index = exact_duplicates.DigestIndex.new(spark)
+    return without(docs, lambda texts: exact_duplicates.deduplicate(texts, index).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return without(docs, near_duplicates.find_near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near-duplicates, the first row."""
+    return without(docs, lambda texts: near_duplicates.find_near_duplicates(texts).where("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
-    return without(docs, benchmark_overlap.find_overlap(docs, table(spark, folder, "benchmark")).where("contaminated"))
+    benchmark = table(spark, folder, "benchmark")
+    return without(docs, lambda texts: benchmark_overlap.find_overlap(texts, benchmark).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
