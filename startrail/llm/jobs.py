@@ -18,7 +18,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of 1024 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), read_tokenizer("byte_bpe_50k.json"),
-                                  end_id=0, with_ids=False).drop("ids", "loss_tokens")
+                                  end_id=0, with_ids=False).drop("ids", "loss_tokens", "bears_loss")
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

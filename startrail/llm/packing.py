@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +33,10 @@ WAITING = 512
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
     ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
-    ("offset", pa.int64()), ("loss_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
+    ("offset", pa.int64()), ("loss_tokens", pa.int64()), ("ids", pa.list_(pa.int32())),
+    ("bears_loss", pa.list_(pa.bool_()))])
 PIECES_SQL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-              "sequence_id long, offset long, loss_tokens long, ids array<int>")
+              "sequence_id long, offset long, loss_tokens long, ids array<int>, bears_loss array<boolean>")
 
 
 @dataclass(frozen=True)
@@ -45,12 +47,16 @@ class Limits:
     segments: int = 256
     loss_tokens: int = 1024
 
+    def __post_init__(self):
+        if min(self.tokens, self.segments, self.loss_tokens) < 1:
+            raise ValueError("a sequence needs room for a token, a segment and a loss-bearing token at least")
+
 
 class Example:
     """A tokenised example, of which the first ``start`` ids have been placed."""
 
     def __init__(self, doc_id: int | None, ids: np.ndarray, bears_loss: np.ndarray | None = None):
-        self.doc_id, self.ids, self.start = doc_id, ids, 0
+        self.doc_id, self.ids, self.start, self.masked = doc_id, ids, 0, bears_loss is not None
         # Loss-bearing ids before each position; without a mask all ids bear loss.
         self.loss = np.arange(len(ids) + 1) if bears_loss is None else np.concatenate(
             [[0], np.cumsum(bears_loss)])
@@ -128,6 +134,45 @@ def _with_end(batch: pa.RecordBatch, tokenizer: str, end_id: int) -> Iterator[tu
         yield from zip(batch.column(0).slice(first, len(sizes)).to_pylist(), np.split(ids, ends[:-1]))
 
 
+def _conversations(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[Example]:
+    """One example for each run of rows (conv_id, texts, loss flags) with the same conv_id."""
+    conv, ids, loss = None, [], []
+    for batch in batches:
+        texts = pc.list_flatten(batch.column(1))
+        groups = list(encoder(tokenizer).encode_texts(texts))
+        sizes = np.concatenate([np.zeros(0, np.int64), *[g[1] for g in groups]])
+        flags = np.asarray(pc.fill_null(pc.list_flatten(batch.column(2)), False))
+        # Where each row's ids begin, and the last ends.
+        limits = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(np.asarray(pc.list_value_length(batch.column(1)))))]
+        all_ids, all_loss = np.concatenate([np.zeros(0, np.int32), *[g[2] for g in groups]]), np.repeat(flags, sizes)
+        for conv_id, a, b in zip(batch.column(0).to_pylist(), limits[:-1], limits[1:]):
+            if ids and conv_id != conv:
+                yield Example(conv, np.concatenate([*ids, [end_id]]), np.concatenate([*loss, [True]]))
+                ids, loss = [], []
+            conv = conv_id
+            ids.append(all_ids[a:b])
+            loss.append(all_loss[a:b])
+    if ids:
+        yield Example(conv, np.concatenate([*ids, [end_id]]), np.concatenate([*loss, [True]]))
+
+
+def _packed(examples: Iterable[Example], limits: Limits, with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """Rows of PIECES for packed examples, a bounded number at a time."""
+    first = TaskContext.get().partitionId() << 32
+    rows = []
+    batch = lambda: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)], schema=PIECES)
+    for sequence, offset, example, start, length in pack(examples, limits):
+        ids, loss = example.ids[start: start + length], example.loss[start: start + length + 1]
+        rows.append((example.doc_id, start, length, zlib.crc32(ids.astype("<i4", copy=False)), len(example.ids),
+                     first + sequence, offset, int(loss[-1] - loss[0]), ids if with_ids else None,
+                     np.diff(loss).astype(bool) if with_ids and example.masked else None))
+        if len(rows) == 4096:
+            yield batch()
+            rows = []
+    if rows:
+        yield batch()
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(),
                    with_ids: bool = True) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and pack them; one row for each piece.
@@ -143,21 +188,24 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
         examples = (Example(doc_id, ids) for batch in batches for doc_id, ids in _with_end(batch, tokenizer, end_id))
-        rows = []
-        for sequence, offset, example, start, length in pack(examples, limits):
-            ids = example.ids[start: start + length]
-            rows.append((example.doc_id, start, length, zlib.crc32(ids.astype("<i4", copy=False)),
-                         len(example.ids), first + sequence, offset,
-                         int(example.loss[start + length] - example.loss[start]),
-                         ids if with_ids else None))
-            if len(rows) == 4096:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)],
-                                                 schema=PIECES)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)],
-                                             schema=PIECES)
+        return _packed(examples, limits, with_ids)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES_SQL)
+
+
+def pack_conversations(formatted: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()) -> DataFrame:
+    """Pack formatted conversations (see ``chats.format_conversations``) as instruction data.
+
+    ``formatted`` has conv_id, position and segments, texts with loss flags.  A
+    segment's ids bear loss as it does, and so does the end id after each
+    conversation; ``bears_loss`` tells it for each of a piece's ids.  The rows are
+    those of ``pack_documents``, with conv_id as doc_id.  Rows without conv_id form
+    one conversation; a conversation's ids are held in one task, not its texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _packed(_conversations(batches, tokenizer, end_id), limits, True)
+
+    turns = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return turns.select(F.col("conv_id").cast("long"), "segments.text", "segments.bears_loss").mapInArrow(run, PIECES_SQL)

@@ -109,6 +109,31 @@ def test_packing_keeps_all_limits():
     assert all(t <= 512 and s <= 6 and x <= 200 for t, s, x in used.values())
 
 
+def test_conversations_are_packed_under_their_loss_limit(spark):
+    """Made-up turns: long answers, an empty text and a row without conv_id."""
+    definition, rng = read_tokenizer("byte_bpe_50k.json"), random.Random(9)
+    turns = [(c, t, ("user", "assistant")[t % 2], prose(rng, rng.randrange(1, 60)) if c != 3 else "")
+             for c in range(30) for t in range(4)] + [(None, 0, "user", "lost")]
+    formatted = chats.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    limits = packing.Limits(tokens=512, segments=4, loss_tokens=150)
+    rows = packing.pack_conversations(formatted, definition, 0, limits).collect()
+    encode, found, used = TextEncoder(definition).encode, defaultdict(list), defaultdict(lambda: np.zeros(3, int))
+    for r in rows:
+        found[r.doc_id].append((r.start, r.ids, r.bears_loss))
+        used[r.sequence_id] += (r.length, 1, sum(r.bears_loss))
+        assert r.loss_tokens == sum(r.bears_loss)
+    assert all((u <= (512, 4, 150)).all() for u in used.values())
+    assert max(u[2] for u in used.values()) == 150      # this limit binds, not only the tokens
+    parts = defaultdict(list)
+    for r in sorted(formatted.collect(), key=lambda r: r.position):
+        parts[r.conv_id] += [(i, s.bears_loss) for s in r.segments for i in encode(s.text).tolist()]
+    for conv, pieces in found.items():
+        assert [x for _, ids, loss in sorted(pieces) for x in zip(ids, loss)] == [*parts[conv], (0, True)]
+    assert set(found) == set(parts)
+    with pytest.raises(ValueError):
+        packing.Limits(loss_tokens=0)
+
+
 def test_exact_duplicates_and_index(spark, docs, texts, odd, empty):
     space = Workspace(spark, "test-index")
     index = exact_duplicates.DigestIndex(spark, f"{space.root}/index", "test_digests", 4)
