@@ -27,6 +27,8 @@ def test_stages_lose_no_text_and_no_column(spark):
     exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
     assert exact.columns == docs.columns
     assert sorted((r.text or "").lower() for r in exact.collect()) == ["", "a text", "b text", "c", "d", long, long + " end"]
-    near = corpus_pipeline.drop_near_copies(spark, docs, "")
-    assert sorted((r.text or "").lower() for r in near.collect()) == ["", "", "a text", "b text", "c", "d", long]
+    near = corpus_pipeline.drop_near_copies(spark, exact, "")
+    assert near.columns == docs.columns
+    assert sorted((r.text or "").lower().removesuffix(" end") for r in near.collect()) == [
+        "", "a text", "b text", "c", "d", long]
     assert corpus_pipeline.drop_exact_copies(spark, docs.limit(0), "").count() == 0
