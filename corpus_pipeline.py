@@ -4,8 +4,8 @@ Each stage takes (spark, docs, folder of tables) and returns the documents that
 it keeps, with the columns they came with; the last returns packed pieces.
 ``run`` writes every stage's result to shared storage before the next begins.
 
-Stages tell documents apart by row, so repeated, missing and shared doc_ids do
-no harm.  Null texts count as empty.  Empty texts are copies of each other, but
+Stages tell documents apart by row or by text, so repeated, missing and shared
+doc_ids do no harm.  Null texts count as empty.  Empty texts are copies of each other, but
 near copies of nothing and free of benchmark passages.  An empty table stays empty.
 """
 
@@ -31,6 +31,14 @@ def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFram
     return rows.join(found, "row", "left_anti").select("doc.*")
 
 
+def without_texts(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drop the texts that ``find`` returns.  It gets each text with its hash as
+    doc_id, so rows of one text stay or go together and nothing is stored."""
+    key = F.xxhash64(docs["text"])
+    found = find(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("_found"))
+    return docs.join(found, key == found["_found"], "left_anti")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit(docs, table(spark, folder, "labels"))
@@ -44,14 +52,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the first row."""
-    return without(docs, lambda texts: near_duplicates.find_near_duplicates(texts).where("not kept"))
+    """Keep one text of each group of near-duplicates; exact copies are gone by now."""
+    return without_texts(docs, lambda texts: near_duplicates.find_near_duplicates(texts).where("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
     benchmark = table(spark, folder, "benchmark")
-    return without(docs, lambda texts: benchmark_overlap.find_overlap(texts, benchmark).where("contaminated"))
+    return without_texts(docs, lambda texts: benchmark_overlap.find_overlap(texts, benchmark).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
