@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from startrail.llm.words import MULTIPLIER, U64, byte_hashes, mix, text_buffers
+from startrail.llm.words import MULTIPLIER, U64, byte_hashes, text_buffers
 
 #: Unicode's White_Space characters other than space and line end.
 _OTHER_SPACE = r"\t\x0b-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
