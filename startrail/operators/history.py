@@ -313,23 +313,25 @@ def snapshot(history: DataFrame) -> DataFrame:
     those times are evaluated: per repository, never per (repository, run).
     """
     rows = history.select(*HISTORY_COLUMNS)
-    # One shuffle on repo_id; everything after it stays within a repository.  The
-    # lookup has one row per run, and most rows have no end date to shuffle by.
-    h = (rows.join(F.broadcast(_end_to_snapshot(rows)), "end_date", "left")
-         .repartition("repo_id").distinct())
-    per_repo = Window.partitionBy("repo_id")
-    # A repository's event times (its starts, and the first snapshot time
-    # after each of its ends): bounded by the number of runs.
-    h = h.withColumn("_taus", F.array_union(F.collect_set("start_date").over(per_repo),
-                                            F.collect_set("_next_t").over(per_repo)))
-    valid_taus = F.filter("_taus", lambda x: (x >= F.col("start_date")) &
-                          (F.col("end_date").isNull() | (x < F.col("end_date"))))
-    pairs = h.select(
-        "repo_id", F.explode(valid_taus).alias("tau"),
-        F.struct("start_date", "stars", "description", "language", "topic", "name",
-                 "fingerprint").alias("_row"))
-    source = pairs.groupBy("repo_id", "tau").agg(F.max("_row").alias("_src"))
-    src = source.select("repo_id", "tau", "_src.*")
+    start, end = F.col("start_date"), F.col("end_date")
+    ever_valid = rows.where(start.isNotNull() & (end.isNull() | (end > start)))
+    # The lookup has one row per run.  A repository's rows then meet in one shuffle
+    # and are kept once, as one list.
+    per_repo = ever_valid.join(F.broadcast(_end_to_snapshot(rows)), "end_date", "left").groupBy("repo_id").agg(
+        F.collect_set(F.struct("start_date", "stars", "description", "language", "topic", "name",
+                               "fingerprint", "end_date", "_next_t")).alias("_rows"))
+
+    def valid_at(t: Column) -> Column:
+        return F.filter("_rows", lambda r: (r["start_date"] <= t) & (r["end_date"].isNull() | (t < r["end_date"])))
+
+    # A row is its own source when it starts.  Only after an end that no start
+    # follows at once does an older row, never expired, have to be looked for.
+    starts = F.transform("_rows", lambda r: F.struct(r["start_date"].alias("tau"), r.alias("src")))
+    gaps = F.array_except(F.array_compact(F.transform("_rows", lambda r: r["_next_t"])),
+                          F.transform("_rows", lambda r: r["start_date"]))
+    after_gaps = F.transform(gaps, lambda t: F.struct(t.alias("tau"), F.array_max(valid_at(t)).alias("src")))
+    source = per_repo.select("repo_id", F.inline(F.concat(starts, after_gaps))).where(F.col("src").isNotNull())
+    src = source.groupBy("repo_id", "tau").agg(F.max("src").alias("_src")).select("repo_id", "tau", "_src.*")
     w = Window.partitionBy("repo_id").orderBy("tau")
     lagged = src.select("*", *[F.lag(c).over(w).alias(f"_p_{c}") for c in TRACKED_COLUMNS],
                         F.row_number().over(w).alias("_rn"))
