@@ -15,6 +15,7 @@ reads and rewrites only the open rows, however long the closed history grows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,6 +165,34 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).withColumn(column, F.lit(value))
 
+    def partitions(self, column: str, key: str) -> list[str]:
+        """The values of partition ``column`` in the committed version ``key``."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in list_dirs(self.spark, self.path_of(key))
+                if name.startswith(prefix)]
+
+    def read_partitions(self, column: str, values: Iterable, upto: str) -> DataFrame:
+        """The rows of some partitions in all committed versions up to a key,
+        for logs.  At least one version must have one of them."""
+        versions = ",".join(v.dirname for v in self.versions() if v.key <= upto)
+        return self.spark.read.schema(self.schema).parquet(
+            f"{self.path}/{{{versions}}}/{column}={{{','.join(map(str, values))}}}")
+
+    def read_newest(self, column: str, values: Iterable, before: str | None = None) -> DataFrame:
+        """Some partitions, each from the newest committed version that has it
+        (below the key ``before``), for tables whose versions replace partitions."""
+        paths, wanted = [], {f"{column}={v}" for v in values}
+        for version in reversed(self.versions()):
+            if not wanted:
+                break
+            if before is None or version.key < before:
+                found = wanted.intersection(list_dirs(self.spark, f"{self.path}/{version.dirname}"))
+                paths += [f"{self.path}/{version.dirname}/{name}" for name in sorted(found)]
+                wanted -= found
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def exists(self) -> bool:
         return self.latest() is not None
 

@@ -1,5 +1,6 @@
 """Streaming jobs: arrival in landing order, late rows, stops and restarts."""
 
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -13,7 +14,7 @@ from startrail.schemas import RAW_PAYLOADS, SEARCH_HITS
 from startrail.sources.raw import accepted, parse_raw
 from startrail.streaming.history import StreamState, stream_history
 from startrail.streaming.landing import land_stream
-from startrail.streaming.trends import stream_trends
+from startrail.streaming.trends import TrendState, process_batch, stream_trends
 
 
 def bag(df):
@@ -136,6 +137,40 @@ def test_stream_trends_matches_batch_after_restarts(spark, scratch):
     assert bag(got) == expected
 
 
+def test_trends_in_any_order_of_arrival(spark, scratch):
+    """Made-up hits in random order: every micro-batch mixes runs, searches and
+    repositories, one of them without an id."""
+    rnd = random.Random(5)
+    runs = [datetime(2024, 4, 1, 6) + timedelta(days=d) for d in range(6)]
+    rows = [(repo, query, f"r{repo}-{query}", rnd.choice(["a", None]), "Go", rnd.choice([1, 2, None]), "DE", run, run)
+            for repo in [None, *range(1, 9)] for run in runs for query in (1, 2) if rnd.random() < 0.7]
+    rnd.shuffle(rows)
+    state = TrendState(spark, scratch, buckets=4)
+    for n in range(5):
+        process_batch(state, spark.createDataFrame(rows[n::5], SEARCH_HITS), n)
+        seen = [r for m in range(n + 1) for r in rows[m::5]]
+        assert bag(state.report()) == bag(trends_from_observations(dedupe_hits(spark.createDataFrame(seen, SEARCH_HITS))))
+
+
+def test_a_batch_replaces_only_the_buckets_of_its_repositories(spark, scratch):
+    hits = spark.createDataFrame(hits_rows(), SEARCH_HITS)
+    state = TrendState(spark, scratch, buckets=64)
+    process_batch(state, hits.where("loaded_at < '2024-04-03'"), 0)
+    process_batch(state, hits.where("loaded_at > '2024-04-03' and repo_id = 1"), 1)
+    before = bag(state.report())
+    process_batch(state, hits, 1)   # a replay of a finished batch changes nothing
+    assert bag(state.report()) == before
+    first, second = (state.versions.partitions("bucket", v.key) for v in state.versions.versions())
+    assert len(first) > 1 and len(second) == 1
+    assert state.versions.read().count() == 2   # two versions, however many runs
+
+
+def test_trends_of_an_empty_batch(spark, scratch):
+    state = TrendState(spark, scratch)
+    process_batch(state, spark.createDataFrame([], SEARCH_HITS), 0)
+    assert state.report().count() == 0
+
+
 def test_land_stream_exactly_once(spark, scratch):
     raw = spark.createDataFrame(payload_rows(), RAW_PAYLOADS)
     feed = f"{scratch}/feed"
