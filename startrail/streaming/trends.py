@@ -23,8 +23,8 @@ from startrail.operators.trends import trends_from_observations
 from startrail.schemas import SEARCH_HITS, TS
 from startrail.sources.store import VersionedTable, format_key
 
-#: Buckets of repositories; each is written by one task.
-BUCKETS = 32
+#: Buckets of repositories; each is written by one task, so take one for every few million repositories.
+BUCKETS = 16
 
 HIT_COLUMNS = SEARCH_HITS.fieldNames()
 LATEST_HIT = T.StructType([T.StructField("loaded_at", TS), T.StructField("query_id", T.IntegerType())])
@@ -82,8 +82,9 @@ def process_batch(state: TrendState, batch: DataFrame, batch_id: int) -> None:
     # A hit of the latest run that loses to the one known changes nothing.
     loses = (F.col("loaded_at") == F.col("_latest.loaded_at")) & (F.col("query_id") > F.col("_latest.query_id"))
     new = new.where(~F.coalesce(loses, F.lit(False)))
-    late = new.where(F.col("loaded_at") <= F.col("_latest.loaded_at")).select(F.col("repo_id").alias("_late")).distinct()
-    late_buckets = [r[0] for r in late.select(state.bucket("_late")).distinct().collect()]  # at most all buckets
+    late_hits = new.where(F.col("loaded_at") <= F.col("_latest.loaded_at"))
+    late = late_hits.select(F.col("repo_id").alias("_late")).distinct()
+    late_buckets = [r[0] for r in late_hits.select(state.bucket()).distinct().collect()]  # at most all buckets
 
     hits = known.unionByName(new.select(*HIT_COLUMNS), allowMissingColumns=True)
     if late_buckets:
