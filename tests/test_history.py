@@ -147,6 +147,18 @@ def test_snapshot_matches_brute_force_on_damaged_histories(spark):
         assert got == brute_snapshot(h.collect()), seed
 
 
+def test_snapshot_returns_to_versions_that_never_expired(spark):
+    """Made-up history: 300 open versions of one repository, then one that ends
+    while another repository's run follows."""
+    day = lambda n: datetime(2024, 1, 1) + timedelta(days=n)
+    row = lambda repo, stars, start, end=None: (repo, "r", None, "Go", stars, "DE", "f" * 32, day(start), end, end is None)
+    h = history_rows(spark, [row(1, n, n) for n in range(300)] + [row(1, 999, 300, day(301)), row(2, 1, 302)])
+    got = Y.snapshot(h)
+    assert Counter(tuple(r) for r in got.collect()) == brute_snapshot(h.collect())
+    last = got.where("repo_id = 1 and dbt_valid_to is null").first()
+    assert (last.stars, last.loaded_at, last.dbt_valid_from) == (299, day(299), day(302))
+
+
 def iterate_merges(spark, history, observations):
     h = Y.recompute_fingerprints(history)
     runs = sorted({r.loaded_at for r in observations.select("loaded_at").collect()})
