@@ -214,6 +214,35 @@ def extend_history(history: DataFrame, observations: DataFrame) -> DataFrame:
     return closed.unionByName(resolved)
 
 
+#: Which of several rows with one start counts: the greatest by these columns, NULL lowest.
+CLAIM_ORDER = ["stars", "topic", "language", "description", "name"]
+
+
+def repair_history(history: DataFrame) -> DataFrame:
+    """One unbroken chain of versions per repository, with exactly one current row.
+
+    Only what the rows say about a repository at their start is taken over, and
+    of several rows with one start the greatest counts (``CLAIM_ORDER``).  Ends,
+    current flags and fingerprints follow from that, so a version that was never
+    expired ends where the next begins.  Repairing the result changes nothing.
+
+    Repeats are merged before the shuffle, so a repository sends one row per
+    start and task.
+    """
+    claims = history.groupBy("repo_id", "start_date").agg(F.max(F.struct(*CLAIM_ORDER)).alias("_claim"))
+    return replay_history(claims.select("repo_id", "start_date", "_claim.*"), time_col="start_date")
+
+
+def conflicting_rows(history: DataFrame) -> DataFrame:
+    """The distinct rows that ``repair_history`` leaves out because another row
+    of the same repository and start says something else."""
+    claim = F.struct(*CLAIM_ORDER)
+    disputed = history.groupBy("repo_id", "start_date").agg(
+        F.max(claim).alias("_claim"), F.min(claim).alias("_least")).where("_claim != _least").drop("_least")
+    return history.join(disputed, ["repo_id", "start_date"]).where(claim != F.col("_claim")).select(
+        *HISTORY_COLUMNS).distinct()
+
+
 def integrity_issues(history: DataFrame) -> DataFrame:
     """(repo_id, issue) for every Type 2 rule a repository breaks.
 

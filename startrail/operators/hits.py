@@ -58,6 +58,13 @@ def combine_sightings(hits: DataFrame, payload_hits: DataFrame) -> DataFrame:
         "source_order", "payload_id")
 
 
+def last_sightings(sightings: DataFrame) -> DataFrame:
+    """Each repository's last sighting; ``sightings`` hold one row per repository and run."""
+    rest = [c for c in sightings.columns if c != "repo_id"]
+    last = F.max_by(F.struct(*rest), "loaded_at").alias("_last")
+    return sightings.groupBy("repo_id").agg(last).select("repo_id", "_last.*")
+
+
 def fingerprint_hits(hits: DataFrame) -> DataFrame:
     """The change fingerprint of every deduplicated hit."""
     return dedupe_hits(hits).select("repo_id", "loaded_at",

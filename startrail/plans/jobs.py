@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from startrail.config import source_workspace
 from startrail.functions.timestamps import ntz
 from startrail.operators import classify as C
+from startrail.operators import coverage as V
 from startrail.operators import history as Y
 from startrail.operators import hits as H
 from startrail.operators import momentum as M
 from startrail.operators import reports as R
 from startrail.operators import sketches as S
+from startrail.operators import topics as D
 from startrail.operators import trends as T
 from startrail.plans.daily import run_day
 from startrail.plans.dashboard import refresh_dashboard
@@ -179,6 +181,18 @@ def import_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.read(table.write(Y.import_history(raw), key).key)
 
 
+def repair_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The imported history as one unbroken chain of versions per repository,
+    written as a new version; conflicting rows that were left out are kept aside."""
+    history = _history(spark, source_dir)
+    root = workspace(spark, source_dir, "repair_history")
+    key = _now_key()
+    VersionedTable(spark, f"{root}/left_out", HISTORY).write(Y.conflicting_rows(history), key)
+    table = HistoryTable(spark, f"{root}/history", HISTORY)
+    table.write_full(Y.repair_history(history), key)
+    return table.read(key)
+
+
 def detect_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """New, changed or unchanged for every staged repository."""
     return Y.detect_changes(_staging(spark, source_dir), _history(spark, source_dir))
@@ -405,6 +419,32 @@ def run_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.span_estimates(table.read(table.write(S.run_sketches(_hits(spark, source_dir)), _now_key()).key))
 
 
+# The classifier and the searches, judged by everything collected.
+
+def keyword_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which keywords decide labels, and whether they do more good or harm."""
+    return C.keyword_impact(H.last_sightings(_sightings(spark, source_dir)))
+
+
+def detect_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every repository's topic as learned from the texts of the others, next
+    to the topic that most of its sightings carry."""
+    sightings = _sightings(spark, source_dir)
+    last = H.last_sightings(sightings.select("repo_id", "loaded_at", *M.LABEL_TEXTS))
+    table = VersionedTable(spark, workspace(spark, source_dir, "detect_topics") + "/repos")
+    repos = table.read(table.write(last.join(D.usual_topics(sightings), "repo_id"), _now_key()).key)
+    return D.detect_topics(repos).select("repo_id", "name", "topic", "detected_topic")
+
+
+def query_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The search queries, ordered by the sightings that each adds to those before it."""
+    payload_hits = accepted(parse_raw(_raw(spark, source_dir)))
+    table = VersionedTable(spark, workspace(spark, source_dir, "query_coverage") + "/shared")
+    shared = V.sightings_by_queries(_hits(spark, source_dir), payload_hits)
+    return V.query_coverage(table.read(table.write(shared, _now_key()).key),
+                            read_table(spark, source_dir, "search_queries"))
+
+
 # Model build and dashboard.
 
 def transform_models(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -564,9 +564,9 @@ FROM s GROUP BY week_start, label
 _SIGHTINGS = f"""
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY repo_id, loaded_at
   ORDER BY query_id, source_order, payload_id) AS pick FROM (
-  SELECT repo_id, loaded_at, name, description, language, stars, query_id, 0 AS source_order,
+  SELECT repo_id, loaded_at, name, description, language, stars, topic, query_id, 0 AS source_order,
     NULL AS payload_id FROM search_hits
-  UNION ALL SELECT repo_id, loaded_at, name, description, language, stars, query_id, 1, payload_id
+  UNION ALL SELECT repo_id, loaded_at, name, description, language, stars, topic, query_id, 1, payload_id
   FROM {_PARSED})) WHERE pick = 1
 """
 
@@ -596,3 +596,37 @@ SELECT repo_id, loaded_at AS changed_at, name, old_label, topic_reclassified AS
   SELECT *, lag(topic_reclassified) OVER (PARTITION BY repo_id ORDER BY loaded_at) AS old_label
   FROM ({_labelled('(' + _SIGHTINGS + ')')})) WHERE old_label <> topic_reclassified
 """
+
+_CLAIMS = """
+SELECT *, start_date AS loaded_at FROM repo_history
+QUALIFY row_number() OVER (PARTITION BY repo_id, start_date ORDER BY stars DESC NULLS LAST, topic DESC NULLS LAST,
+  language DESC NULLS LAST, description DESC NULLS LAST, name DESC NULLS LAST) = 1
+"""
+
+REPAIRED_HISTORY_SQL = (f"SELECT {_HISTORY_COLS} FROM ("
+                        f"{_rebuilt('SELECT * EXCLUDE (fingerprint, start_date, end_date, is_current) FROM (' + _CLAIMS + ')')})")
+
+_LAST_SIGHTINGS = f"(SELECT DISTINCT ON (repo_id) * FROM ({_SIGHTINGS}) ORDER BY repo_id, loaded_at DESC)"
+
+# Every repository is labelled once for each keyword, with that keyword taken out of the text tests.
+KEYWORD_IMPACT_SQL = f"""
+WITH r AS ({_labelled(_LAST_SIGHTINGS)}),
+k AS (SELECT * FROM (VALUES {', '.join(f"('{k}', {n})" for n, k in enumerate(_KEYWORDS, 1))}) AS v (keyword, place)),
+w AS (SELECT keyword, CASE WHEN place <= 1 THEN 'dbt' WHEN place <= 15 THEN 'pipeline' WHEN place <= 18 THEN 'orchestration'
+  WHEN place <= 21 THEN 'sql' WHEN place <= 24 THEN 'llm' WHEN place <= 33 THEN 'frameworks' WHEN place <= 36 THEN 'embeddings'
+  ELSE 'ml' END AS flag FROM k),
+m AS (SELECT repo_id, keyword, flag FROM r JOIN w
+  ON CASE keyword WHEN 'data-engineering' THEN contains(lower(name), keyword) ELSE contains(txt, keyword) END),
+e AS (SELECT * FROM m UNION ALL SELECT repo_id, NULL, 'sql' FROM r WHERE language = 'SQL'),
+f AS (SELECT DISTINCT m.repo_id, m.keyword, e.flag FROM m LEFT JOIN e
+  ON e.repo_id = m.repo_id AND e.keyword IS DISTINCT FROM m.keyword),
+s AS (SELECT repo_id, keyword,
+    coalesce(sum(CASE flag WHEN 'dbt' THEN 3 WHEN 'pipeline' THEN 2 WHEN 'orchestration' THEN 2 WHEN 'sql' THEN 1 END), 0) AS de,
+    coalesce(sum(CASE flag WHEN 'llm' THEN 3 WHEN 'frameworks' THEN 2 WHEN 'embeddings' THEN 2 WHEN 'ml' THEN 2 END), 0) AS ai
+  FROM f GROUP BY repo_id, keyword),
+l AS (SELECT s.keyword, r.topic, r.topic_reclassified AS old,
+    CASE WHEN ai > de THEN 'AI' WHEN de >= 2 THEN 'DE' ELSE 'OTHER' END AS new FROM s JOIN r USING (repo_id))
+SELECT k.keyword, count(l.old) AS repos, count(*) FILTER (old <> new) AS decided,
+  count(*) FILTER (old <> new AND old = topic) AS right_with, count(*) FILTER (old <> new AND new = topic) AS right_without
+FROM k LEFT JOIN l USING (keyword) GROUP BY k.keyword
+"""

@@ -36,6 +36,7 @@ PAIRS = {
     "star_velocity": R.STAR_VELOCITY_SQL, "momentum_start": R.MOMENTUM_START_SQL,
     "weekly_growth": R.WEEKLY_GROWTH_SQL, "category_momentum": R.CATEGORY_MOMENTUM_SQL,
     "keyword_trends": R.KEYWORD_TRENDS_SQL, "label_changes": R.LABEL_CHANGES_SQL,
+    "repair_history": R.REPAIRED_HISTORY_SQL, "keyword_impact": R.KEYWORD_IMPACT_SQL,
 }
 
 
