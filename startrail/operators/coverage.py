@@ -27,15 +27,22 @@ def sightings_by_queries(*results: DataFrame) -> DataFrame:
     return found_by.groupBy("queries").agg(F.count(F.lit(1)).alias("sightings"))
 
 
-def query_coverage(shared: DataFrame, queries: DataFrame) -> DataFrame:
+def _best(gains: dict[int, int]) -> int:
+    return min(gains, key=lambda q: (-gains[q], q))
+
+
+def query_coverage(shared: DataFrame, queries: DataFrame, leaders: int = 12) -> DataFrame:
     """Order queries by what they add (ties: the lowest query id first).
 
-    ``shared`` is a stored result of ``sightings_by_queries``.  It is read once
-    for each query that still adds something, and only sums per query reach the
-    driver.  The others follow by query id with ``new_sightings`` 0.  Queries
-    missing from ``queries`` have no text; without sightings the share is NULL.
+    ``shared`` is a stored result of ``sightings_by_queries``.  Queries that add
+    nothing come last, by query id.  Queries missing from ``queries`` have no
+    text; without sightings the share is NULL.
+
+    What a query adds only falls as others are picked.  So the ``leaders``,
+    those that add the most now, are picked from for as long as one of them still
+    adds more than any other query could.  That takes what the leaders share, at
+    most 2 ** ``leaders`` sums; no sightings or sets of queries reach the driver.
     """
-    spark = shared.sparkSession
     texts = {r.query_id: r.query_text for r in queries.select("query_id", "query_text").distinct().collect()}
     total = shared.agg(F.sum("sightings")).first()[0] or 0
     left, picks, known = shared, {}, set(texts)
@@ -45,12 +52,22 @@ def query_coverage(shared: DataFrame, queries: DataFrame) -> DataFrame:
         known |= set(gains)
         if not gains:
             break
-        best = min(gains, key=lambda q: (-gains[q], q))
-        picks[best] = gains[best]
-        left = left.where(~F.array_contains("queries", best))
+        order = sorted(gains, key=lambda q: (-gains[q], q))
+        first, rest = order[:leaders], {q: gains[q] for q in order[leaders:leaders + 1]}
+        among = F.array_intersect("queries", F.array(*map(F.lit, first)))
+        parts = [(set(r.among), r.gain) for r in left.groupBy(among.alias("among")).agg(
+            F.sum("sightings").alias("gain")).collect()]
+        while True:
+            now = {q: sum(n for found_by, n in parts if q in found_by) for q in first if q not in picks}
+            if not now or _best(now | rest) in rest or not max(now.values()):
+                break
+            best = _best(now)
+            picks[best] = now[best]
+            parts = [(found_by, n) for found_by, n in parts if best not in found_by]
+        left = left.where(~F.arrays_overlap("queries", F.array(*map(F.lit, picks))))
     picks |= dict.fromkeys(sorted(known - set(picks)), 0)
     rows, covered = [], 0
     for pick, (query_id, gain) in enumerate(picks.items(), 1):
         covered += gain
         rows.append((pick, query_id, texts.get(query_id), gain, covered, covered / total if total else None))
-    return spark.createDataFrame(rows, COVERAGE)
+    return shared.sparkSession.createDataFrame(rows, COVERAGE)

@@ -84,8 +84,10 @@ def test_queries_are_picked_by_what_they_add(spark):
         seen |= covers.pop(best)
         expected.append((len(expected) + 1, best, None if best == 9 else f"query {best}", new, len(seen), len(seen) / total))
     hits, queries = hits_rows(spark, rows), spark.createDataFrame(known, SEARCH_QUERIES)
-    found = V.query_coverage(V.sightings_by_queries(hits.where("repo_id < 30"), hits), queries)
-    assert [tuple(r) for r in found.orderBy("pick").collect()] == expected
+    shared = V.sightings_by_queries(hits.where("repo_id < 30"), hits)
+    for leaders in (1, 3, 12):
+        found = V.query_coverage(shared, queries, leaders)
+        assert [tuple(r) for r in found.orderBy("pick").collect()] == expected
     empty = V.query_coverage(V.sightings_by_queries(hits.limit(0)), queries.where("query_id < 3")).collect()
     assert [tuple(r) for r in empty] == [(1, 1, "query 1", 0, 0, None), (2, 2, "query 2", 0, 0, None)]
 
