@@ -11,6 +11,7 @@ for these are joined to the documents that hold them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,8 +25,8 @@ from startrail.llm.recurrent import PLACES, Weights, score, train
 from startrail.llm.storage import Workspace, attach_groups
 from startrail.llm.words import U64, WHITE_SPACE, lists, signed, split_words
 
-#: The network learns from one training document in so many, or from this many if that is more.
-TRAINING_SHARE, TRAINING_DOCUMENTS = 32, 2000
+#: Training documents that one task learns from before the others go on from there, and about how many each of these gets.
+FIRST_DOCUMENTS, DOCUMENTS_A_TASK = 2000, 8000
 #: Words whose counts every task knows (4 MB).
 KNOWN_WORDS = 1 << 18
 #: Words that a task scores at once; a longer text is scored by itself.
@@ -35,13 +36,14 @@ WORDS_AT_ONCE = 1 << 21
 @dataclass(frozen=True)
 class Model:
     """A trained model.  ``tokens`` and ``distinct`` are of the training text,
-    ends of documents included, ``ends`` are these; ``words`` are the known words
-    in order, with ``counts`` and ``places`` in the network; ``all_counts`` is the
-    stored table of all of them."""
+    ends of documents included, ``ends`` are these and ``learned`` are those that the
+    network learned from; ``words`` are the known words in order, with ``counts`` and
+    ``places`` in the network; ``all_counts`` is the stored table of all of them."""
 
     tokens: int
     distinct: int
     ends: int
+    learned: int
     words: np.ndarray
     counts: np.ndarray
     places: np.ndarray
@@ -113,11 +115,10 @@ def _texts(batches: Iterator[pa.RecordBatch], words: np.ndarray, values: list[np
 
 
 def fit(docs: DataFrame) -> Model:
-    """Count the words of all ``docs`` (doc_id, text) and train the network on a
-    share of them, which grows with their number.
+    """Count the words of all ``docs`` (doc_id, text) and train the network on all of them.
 
-    The first part of that share is learned by one task.  The others go on from
-    there side by side, and their weights are averaged.
+    The first documents are learned by one task.  Other tasks go on from there with
+    the rest, side by side, and their weights are averaged.
     """
     counts = Workspace(docs.sparkSession, "word-counts").save(count_words(docs), "counts")
     ends = docs.count()
@@ -139,20 +140,21 @@ def fit(docs: DataFrame) -> Model:
     frequency = np.zeros(PLACES + 1)
     frequency[0], frequency[1: len(first) + 1] = ends + 0.5 * bool(ends), n[first] + 0.5
     frequency[PLACES] = others = tokens + 0.5 * (distinct + 1) - frequency.sum()
-    weights = _train(docs, ends, hashes, places, Weights.start(frequency))
-    return Model(tokens, distinct, ends, hashes, n, places, others, weights, counts)
+    weights, learned = _train(docs, ends, hashes, places, Weights.start(frequency))
+    return Model(tokens, distinct, ends, learned, hashes, n, places, others, weights, counts)
 
 
-def _train(docs: DataFrame, count: int, words: np.ndarray, places: np.ndarray, weights: Weights) -> Weights:
+def _train(docs: DataFrame, count: int, words: np.ndarray, places: np.ndarray,
+           weights: Weights) -> tuple[Weights, int]:
+    """The weights after all ``count`` documents, and the number of words and ends learned from."""
     spark = docs.sparkSession
-    wanted = max(count / TRAINING_SHARE, TRAINING_DOCUMENTS)
-    parts = max(1, round(min(wanted, count) / TRAINING_DOCUMENTS))
+    tasks = math.ceil(max(0, count - FIRST_DOCUMENTS) / DOCUMENTS_A_TASK)
     place = F.xxhash64("doc_id", "text")
-    chosen = docs.where(place / F.lit(2.0 ** 64) + 0.5 <= wanted / max(count, 1)).select(
-        F.pmod(place, F.lit(parts)).alias("part"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(place.alias("place"), F.col("text").cast("string").alias("text"))
+    is_first = F.col("place") / F.lit(2.0 ** 64) + 0.5 <= FIRST_DOCUMENTS / max(count, 1)
     table = spark.sparkContext.broadcast((words, np.append(places, [0, PLACES])))
 
-    def learned(texts: DataFrame, start: Weights) -> Weights:
+    def learned(texts: DataFrame, start: Weights) -> tuple[Weights, int]:
         begin = spark.sparkContext.broadcast(start)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,14 +173,17 @@ def _train(docs: DataFrame, count: int, words: np.ndarray, places: np.ndarray, w
 
         # Weights are added up in groups, so few of them reach the driver.
         found = texts.mapInArrow(run, "part long, seen long, weights binary").groupBy(
-            F.floor(F.col("part") / max(1, round(parts ** 0.5)))).applyInArrow(added, "seen long, weights binary")
+            F.floor(F.col("part") / max(1, round(tasks ** 0.5)))).applyInArrow(added, "seen long, weights binary")
         total, seen = np.zeros(len(start.flat())), 0
         for row in found.toLocalIterator():
             total, seen = total + np.frombuffer(row.weights, np.float64), seen + row.seen
-        return start.replaced(total / seen) if seen else start
+        return (start.replaced(total / seen) if seen else start), seen
 
-    weights = learned(chosen.where("part = 0").repartition(1), weights)
-    return weights if parts == 1 else learned(chosen.where("part > 0").repartition(parts - 1, "part"), weights)
+    weights, seen = learned(texts.where(is_first).repartition(1), weights)
+    if tasks:
+        weights, more = learned(texts.where(~is_first).repartition(tasks, "place"), weights)
+        seen += more
+    return weights, seen
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:

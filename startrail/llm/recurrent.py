@@ -71,6 +71,12 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
+    powers /= powers.sum(axis=1, keepdims=True)
+    return powers
+
+
 def _by_class(targets: np.ndarray):
     """Yield (class, positions of its targets), for classes whose words have places."""
     classes = (targets // WORDS_PER_CLASS).astype(np.uint8)
@@ -150,8 +156,9 @@ def train(ids: np.ndarray, bounds: np.ndarray, weights: Weights) -> Weights:
 
     def learn(name: str, change: np.ndarray, rows=slice(None)) -> None:
         """Lower the loss, in steps that shrink where much has been learned."""
-        squares[name][rows] += change * change
-        getattr(weights, name)[rows] -= RATE * change / np.sqrt(squares[name][rows])
+        total = squares[name][rows] + change * change
+        squares[name][rows] = total
+        getattr(weights, name)[rows] -= RATE * change / np.sqrt(total)
 
     lanes = Lanes(ids, bounds, TRAINING_LANES)
     state = np.zeros((len(lanes.length), UNITS), np.float32)
@@ -168,23 +175,44 @@ def train(ids: np.ndarray, bounds: np.ndarray, weights: Weights) -> Weights:
     return weights
 
 
+def _learn_members(states, targets, pull, share, weights, learn) -> None:
+    """Learn to tell the words of each class apart, and add to ``pull`` what this asks of the states.
+
+    Words lie together by class, so only the products are made class by class."""
+    found = list(_by_class(targets))
+    if not found:
+        return
+    classes, at = np.array([c for c, _ in found]), np.concatenate([at for _, at in found])
+    sizes = np.array([len(at) for _, at in found])
+    ends = np.cumsum(sizes)
+    spans = [slice(end - size, end) for end, size in zip(ends, sizes)]
+    own = states[at]
+    inside = np.repeat(weights.member_bias[classes], sizes, axis=0)
+    for c, span in zip(classes, spans):
+        inside[span] += own[span] @ weights.member[c]
+    inside = _softmax(inside)
+    inside[np.arange(len(at)), targets[at] % WORDS_PER_CLASS] -= 1
+    inside *= share
+    back, change = np.empty_like(own), np.empty((len(classes), UNITS, WORDS_PER_CLASS), np.float32)
+    for i, (c, span) in enumerate(zip(classes, spans)):
+        np.matmul(inside[span], weights.member[c].T, out=back[span])
+        np.matmul(own[span].T, inside[span], out=change[i])
+    pull[at] += back
+    learn("member", change, classes)
+    learn("member_bias", np.add.reduceat(inside, ends - sizes, axis=0), classes)
+
+
 def _learn_window(states, targets, steps, lanes, weights, learn) -> None:
     share = 1 / np.float32(TRAINING_LANES)
-    groups = np.exp(_log_softmax(states @ weights.group + weights.group_bias))
+    groups = _softmax(states @ weights.group + weights.group_bias)
     groups[np.arange(len(targets)), targets // WORDS_PER_CLASS] -= 1
     groups *= share
     pull = groups @ weights.group.T
-    for c, at in _by_class(targets):
-        inside = np.exp(_log_softmax(states[at] @ weights.member[c] + weights.member_bias[c]))
-        inside[np.arange(len(at)), targets[at] % WORDS_PER_CLASS] -= 1
-        inside *= share
-        pull[at] += inside @ weights.member[c].T
-        learn("member", states[at].T @ inside, c)
-        learn("member_bias", inside.sum(0), c)
+    _learn_members(states, targets, pull, share, weights, learn)
     learn("group", states.T @ groups)
     learn("group_bias", groups.sum(0))
 
-    of_state, inputs, of_words = np.zeros_like(weights.state), [], []
+    inputs, of_words, states_before, of_states = [], [], [], []
     later = np.zeros((0, UNITS), np.float32)
     end = len(states)
     for at, before, keep, use, new, inner in reversed(steps):
@@ -195,11 +223,12 @@ def _learn_window(states, targets, steps, lanes, weights, learn) -> None:
         of_new = change * (1 - keep) * (1 - new * new)
         of_use = of_new * inner * use * (1 - use)
         through = np.concatenate([of_keep, of_use, of_new * use], axis=1)
-        of_state += before.T @ through
         later = (change * keep + through @ weights.state.T) * ~lanes.opens[at, None]
+        states_before.append(before)
+        of_states.append(through)
         inputs.append(lanes.inputs[at])
         of_words.append(np.concatenate([of_keep, of_use, of_new], axis=1))
-    learn("state", np.clip(of_state, -1, 1))
+    learn("state", np.clip(np.concatenate(states_before).T @ np.concatenate(of_states), -1, 1))
     # The changes of each word are added up in one go, once its rows lie together.
     inputs = np.concatenate(inputs)
     order = np.argsort(inputs, kind="stable")

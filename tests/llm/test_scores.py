@@ -122,3 +122,10 @@ def test_network_learns_order_and_its_probabilities_sum_to_one():
     every = np.arange(recurrent.PLACES + 1)
     chances = np.exp(recurrent.log_probabilities(np.repeat(state, len(every), 0), every, trained))
     assert abs(chances.sum() - 1) < 1e-3
+
+
+def test_network_learns_from_every_training_document(spark):
+    rng = random.Random(3)
+    rows = [(n, " ".join(f"w{rng.randrange(50)}" for _ in range(rng.randrange(6)))) for n in range(2600)]
+    model = language_model.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert model.learned == model.tokens == sum(len(text.split()) + 1 for _, text in rows)
