@@ -134,6 +134,26 @@ def test_ranked_table(setup):
     assert table.where("category = 'DE'").count() == 3
 
 
+def test_ranks_from_counts_equal_the_sorted_report(spark, monkeypatch):
+    monkeypatch.setattr(R, "LABELS_AT_ONCE", 2)
+    # Made-up rows: shared and null names, repeated rows, and repository 1 open twice with equal growth.
+    trend = "repo_id long, name string, topic string, current_stars long, prev_stars long, star_growth long, growth_pct decimal(27,2), last_updated timestamp_ntz"
+    rows = [(1, "a", 5, D1), (1, "b", 5, D2), (1, "a", 5, D3), (1, "a", 7, D1), (2, "a", None, D1), (2, "b", None, D1),
+            (3, None, 5, D1), (4, "c", -1, D2), (5, "none", 9, D1), (6, "a", 5, D1)]
+    trends = spark.createDataFrame([(i, n, "DE", 10, 5, g, None, t) for i, n, g, t in rows], trend)
+    labels = spark.createDataFrame(
+        [(i, n, 1, 1, label) for i, n, label in [
+            (1, "a", "DE"), (3, "a", "AI"), (5, "a", "DE"), (7, "a", None), (9, "a", "OTHER"), (2, "b", "AI"), (4, "b", "DE"),
+            (4, "b", "DE"), (None, None, "AI"), (8, None, "DE"), (6, "c", "OTHER"), (10, "unseen", "DE")]],
+        "repo_id long, name string, de_score int, ai_score int, topic_reclassified string")
+    want = R.ranked_table(R.report(trends, labels, "name"))
+    found = R.ranked_pairs(trends, labels)
+    assert found.dtypes == want.dtypes
+    in_order = lambda df: sorted(map(tuple, df.collect()), key=lambda r: r[:2])
+    assert in_order(found) == in_order(want) and found.count() > 50
+    assert R.ranked_pairs(trends.limit(0), labels).count() == 0
+
+
 def test_trends_as_of(spark):
     ts = datetime(2024, 1, 2, 12)
     h = spark.createDataFrame(
