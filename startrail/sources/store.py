@@ -92,8 +92,8 @@ def format_key(value) -> str:
     return str(value)
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("errorifexists")
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> None:
+    writer = df.write.mode("errorifexists").options(**options or {})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -123,13 +123,15 @@ class VersionedTable:
     def find(self, key: str) -> Version | None:
         return next((v for v in self.versions() if v.key == key), None)
 
-    def write(self, df: DataFrame, key: str, partition_by: list[str] | None = None) -> Version:
-        """Commit ``df`` as version ``key``; a key already committed is kept as is."""
+    def write(self, df: DataFrame, key: str, partition_by: list[str] | None = None,
+              options: dict[str, str] | None = None) -> Version:
+        """Commit ``df`` as version ``key``, written with these Parquet ``options``;
+        a key already committed is kept as is."""
         existing = self.find(key)
         if existing:
             return existing
         version = Version(key, uuid.uuid4().hex[:12])
-        _write(df, f"{self.path}/{version.dirname}", partition_by)
+        _write(df, f"{self.path}/{version.dirname}", partition_by, options)
         return version
 
     def read(self, key: str | None = None) -> DataFrame:

@@ -3,17 +3,21 @@
 import os
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from startrail.operators import history as Y
 from startrail.plans import jobs
+from startrail.plans.dashboard import refresh_dashboard
 from startrail.plans.ingest import IngestStores, apply_run, catch_up, ensure_history, run_batch
 from startrail.sources.raw import accepted, parse_raw, read_landed
 from startrail.sources.tables import SchemaMismatch, read_source, read_table
 
 import pytest
 
+from helpers import D1, history_rows, staging_rows
+
 
 def bag(df):
     return Counter(tuple(r) for r in df.collect())
@@ -146,3 +150,11 @@ def test_every_job_runs_over_empty_tables(spark, source, scratch):
     assert jobs.freshness(spark, scratch).first()[0] is None
     kp = jobs.kpis(spark, scratch).collect()
     assert len(kp) == 8 and all(r.rows_tracked == 0 and r.total_stars == 0 for r in kp)
+
+
+def test_ranked_table_of_a_shared_name_is_stored_in_little_space(spark, scratch):
+    staging = staging_rows(spark, [(n, "same", "dbt models", "SQL", n, "DE", D1) for n in range(150)])
+    history = history_rows(spark, [(n, "same", None, None, n, "DE", "f", D1, None, True) for n in range(150)])
+    rows = dict(map(tuple, refresh_dashboard(spark, history, staging, scratch, "1").collect()))["ranked_table"]
+    assert rows == 2 * 150 * 150
+    assert sum(f.stat().st_size for f in Path(scratch, "ranked_table").rglob("*.parquet")) < 3 * rows
