@@ -77,22 +77,27 @@ def process_batch(state: TrendState, batch: DataFrame, batch_id: int) -> None:
     state.write(state.log, dedupe_hits(state.gather(batch.select(*HIT_COLUMNS))), key)
     known = state.versions.read_newest("bucket", state.log.partitions("bucket", key), before=key)
 
-    latest = known.select(F.col("repo_id").alias("_repo"), F.col("latest").alias("_latest")).distinct()
-    new = state.log.read(key).join(latest, F.col("repo_id").eqNullSafe(F.col("_repo")), "left")
+    # New hits, which have no latest hit yet, meet the known versions of their repositories.
+    per_repo = Window.partitionBy("repo_id")
+    is_new, latest = F.col("latest").isNull(), F.col("_latest")
+    rows = state.gather(known.unionByName(state.log.read(key).select(*HIT_COLUMNS), allowMissingColumns=True))
+    rows = rows.withColumn("_latest", F.max("latest").over(per_repo))
     # A hit of the latest run that loses to the one known changes nothing.
-    loses = (F.col("loaded_at") == F.col("_latest.loaded_at")) & (F.col("query_id") > F.col("_latest.query_id"))
-    new = new.where(~F.coalesce(loses, F.lit(False)))
-    late_hits = new.where(F.col("loaded_at") <= F.col("_latest.loaded_at"))
-    late = late_hits.select(F.col("repo_id").alias("_late")).distinct()
-    late_buckets = [r[0] for r in late_hits.select(state.bucket()).distinct().collect()]  # at most all buckets
+    loses = is_new & (F.col("loaded_at") == latest["loaded_at"]) & (F.col("query_id") > latest["query_id"])
+    rows = rows.where(~F.coalesce(loses, F.lit(False)))
+    is_late = F.coalesce(is_new & (F.col("loaded_at") <= latest["loaded_at"]), F.lit(False))
+    rows = rows.withColumn("_late", F.max(is_late).over(per_repo))
+    late_buckets = [r[0] for r in rows.where("_late").select(state.bucket()).distinct().collect()]  # at most all buckets
 
-    hits = known.unionByName(new.select(*HIT_COLUMNS), allowMissingColumns=True)
+    hits = rows.where("not _late").select(*STATE.fieldNames())
     if late_buckets:
-        is_late = F.col("repo_id").eqNullSafe(F.col("_late"))
-        logged = state.log.read_partitions("bucket", late_buckets, upto=key).join(late, is_late, "left_semi")
-        hits = hits.join(late, is_late, "left_anti").unionByName(dedupe_hits(logged), allowMissingColumns=True)
+        late = rows.where("_late").select(F.col("repo_id").alias("_repo")).distinct()
+        # Merged, since late repositories can be too many to send to every task in each micro-batch.
+        logged = state.log.read_partitions("bucket", late_buckets, upto=key).join(
+            late.hint("merge"), F.col("repo_id").eqNullSafe(F.col("_repo")), "left_semi")
+        hits = state.gather(hits.unionByName(dedupe_hits(logged), allowMissingColumns=True))
     # Repositories of these buckets without a new hit are carried along.
-    state.write(state.versions, last_two_versions(state.gather(hits)), key)
+    state.write(state.versions, last_two_versions(hits), key)
 
 
 def stream_trends(spark: SparkSession, feed_path: str, root: str, checkpoint: str,

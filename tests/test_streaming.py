@@ -16,6 +16,8 @@ from startrail.streaming.history import StreamState, stream_history
 from startrail.streaming.landing import land_stream
 from startrail.streaming.trends import TrendState, process_batch, stream_trends
 
+import helpers
+
 
 def bag(df):
     return Counter(tuple(r) for r in df.collect())
@@ -180,3 +182,19 @@ def test_land_stream_exactly_once(spark, scratch):
     got = land_stream(spark, f"{feed}/arrival-*", f"{scratch}/store", f"{scratch}/ckpt")
     expected = bag(raw.withColumn("load_date", F.to_date("loaded_at")))
     assert bag(got) == expected
+
+
+def test_growth_stream_sends_no_repositories_to_every_task(spark, scratch, monkeypatch):
+    state = TrendState(spark, scratch, buckets=2)
+    plans, write = [], TrendState.write
+
+    def recorded(self, table, rows, key):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(self, table, rows, key)
+
+    monkeypatch.setattr(TrendState, "write", recorded)
+    hit = lambda repo, day: (repo, 1, "a", None, None, day, "DE", datetime(2024, 1, day))
+    process_batch(state, helpers.hits_rows(spark, [hit(1, 2), hit(2, 2)]), 0)
+    process_batch(state, helpers.hits_rows(spark, [hit(1, 4), hit(2, 1)]), 1)     # the last one is late
+    assert len(plans) == 4 and not any("Broadcast" in p for p in plans)
+    assert {(r.repo_id, r.star_growth) for r in state.report().collect()} == {(1, 2), (2, 1)}
