@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from startrail.llm.recurrent import PLACES, Weights, score, train
 from startrail.llm.storage import Workspace, attach_groups
-from startrail.llm.words import U64, WHITE_SPACE, lists, signed, split_words
+from startrail.llm.words import LARGEST, U64, WHITE_SPACE, lists, signed, split_words
 
 #: Training documents that one task learns from before the others go on from there, and about how many each of these gets.
 FIRST_DOCUMENTS, DOCUMENTS_A_TASK = 2000, 8000
@@ -81,17 +81,32 @@ def _counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([signed(words), pa.array(n)], names=["word", "n"])
 
 
-def _lookup(hashes: np.ndarray, words: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    """For each hash the values of its word; the last value of each array if it is not known."""
-    at = np.searchsorted(words, hashes)
-    at[np.append(words, U64(0))[at] != hashes] = -1
-    return [v[at] for v in values]
+class _Places:
+    """Finds hashes among ``words``, which are sorted hashes too: their leading bits tell nearly where each stands."""
+
+    BITS = 18
+
+    def __init__(self, words: np.ndarray):
+        self.words = np.append(words, LARGEST)
+        self.known = len(words)
+        self.begin = np.searchsorted(words, np.arange(1 << self.BITS, dtype=U64) << U64(64 - self.BITS))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash, -1 if it is not known."""
+        at = self.begin[hashes >> U64(64 - self.BITS)]
+        before = np.flatnonzero(self.words[at] < hashes)
+        while len(before):
+            at[before] += 1
+            before = before[self.words[at[before]] < hashes[before]]
+        at[(self.words[at] != hashes) | (at == self.known)] = -1
+        return at
 
 
 def _texts(batches: Iterator[pa.RecordBatch], words: np.ndarray, values: list[np.ndarray]):
     """Yield texts in groups: the numbers of the batch columns beside the text, the
     limits between texts, and for every word and end its hash and values."""
     rows, sizes, parts, total = [], [], [], 0
+    places = _Places(words)
 
     def group():
         bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
@@ -101,8 +116,9 @@ def _texts(batches: Iterator[pa.RecordBatch], words: np.ndarray, values: list[np
         for piece in split_words(batch.column(1), WHITE_SPACE, fold_case=True):
             # Every text is followed by its end; its values stand before those of unknown words.
             after = piece.bounds[1:]
+            at = places.find(piece.hash)
             found = [np.insert(v, after, v0) for v, v0 in zip(
-                [piece.hash, *_lookup(piece.hash, words, *values)], [U64(0), *[v[-2] for v in values]])]
+                [piece.hash, *[v[at] for v in values]], [U64(0), *[v[-2] for v in values]])]
             rows.append(batch.column(0).slice(piece.first_text, piece.texts))
             sizes.append(np.diff(piece.bounds) + 1)
             parts.append(found)
@@ -164,12 +180,13 @@ def _train(docs: DataFrame, count: int, words: np.ndarray, places: np.ndarray,
             if seen:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([TaskContext.get().partitionId()]), pa.array([seen]),
-                     pa.array([(now.flat() * np.float64(seen)).tobytes()], pa.binary())],
+                     pa.array([now.flat().tobytes()], pa.binary())],
                     names=["part", "seen", "weights"])
 
         def added(group: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(w.as_py(), np.float64) for w in group["weights"])
-            return pa.table({"seen": [sum(group["seen"].to_pylist())], "weights": [total.tobytes()]})
+            seen = group["seen"].to_pylist()
+            total = sum(n * np.frombuffer(w.as_py(), np.float32).astype(np.float64) for n, w in zip(seen, group["weights"]))
+            return pa.table({"seen": [sum(seen)], "weights": [total.tobytes()]})
 
         # Weights are added up in groups, so few of them reach the driver.
         found = texts.mapInArrow(run, "part long, seen long, weights binary").groupBy(
@@ -181,7 +198,8 @@ def _train(docs: DataFrame, count: int, words: np.ndarray, places: np.ndarray,
 
     weights, seen = learned(texts.where(is_first).repartition(1), weights)
     if tasks:
-        weights, more = learned(texts.where(~is_first).repartition(tasks, "place"), weights)
+        # Dealt in turn, so every task gets as many documents, and only so many weights are shuffled.
+        weights, more = learned(texts.where(~is_first).repartition(tasks), weights)
         seen += more
     return weights, seen
 

@@ -27,24 +27,28 @@ TRAINING_LANES, SCORING_LANES = 64, 512
 RATE = 0.1
 
 
+#: Outside these limits, scores of classes and words count as the limit, which keeps their powers finite.
+HIGHEST = np.float32(80)
+
+
 @dataclass
 class Weights:
+    """Each bias is the last row below the weights it belongs to."""
+
     word: np.ndarray          # each word's part of the three gates
     state: np.ndarray         # the state's part of them
     group: np.ndarray         # from the state to the classes
-    group_bias: np.ndarray
     member: np.ndarray        # for each class, from the state to its words
-    member_bias: np.ndarray
 
     @staticmethod
     def start(counts: np.ndarray, seed: int = 1) -> Weights:
         """Weights that predict ``counts``, one for each place and the last for other words."""
         draw = np.random.default_rng(seed)
-        inside = np.log(np.maximum(counts[:PLACES], 1e-9)).reshape(CLASSES, WORDS_PER_CLASS)
         groups = np.append(counts[:PLACES].reshape(CLASSES, -1).sum(1), counts[PLACES])
-        values = (draw.normal(0, 0.1, (PLACES + 1, 3 * UNITS)), draw.normal(0, UNITS ** -0.5, (UNITS, 3 * UNITS)),
-                  np.zeros((UNITS, CLASSES + 1)), np.log(np.maximum(groups, 1e-9)),
-                  np.zeros((CLASSES, UNITS, WORDS_PER_CLASS)), inside)
+        group, member = np.zeros((UNITS + 1, CLASSES + 1)), np.zeros((CLASSES, UNITS + 1, WORDS_PER_CLASS))
+        group[-1] = np.log(np.maximum(groups, 1e-9))
+        member[:, -1] = np.log(np.maximum(counts[:PLACES], 1e-9)).reshape(CLASSES, WORDS_PER_CLASS)
+        values = (draw.normal(0, 0.1, (PLACES + 1, 3 * UNITS)), draw.normal(0, UNITS ** -0.5, (UNITS, 3 * UNITS)), group, member)
         return Weights(*[v.astype(np.float32) for v in values])
 
     def flat(self) -> np.ndarray:
@@ -57,44 +61,68 @@ class Weights:
         return Weights(*[p.reshape(s) for p, s in zip(parts, shapes)])
 
 
-def _step(word: np.ndarray, state: np.ndarray, weights: Weights) -> tuple:
-    """One step of all lanes: the new state and what training needs of the way there."""
-    inner = state @ weights.state
-    gates = 1 / (1 + np.exp(-(word[:, : 2 * UNITS] + inner[:, : 2 * UNITS])))
-    keep, use = gates[:, :UNITS], gates[:, UNITS:]
-    new = 2 / (1 + np.exp(-2 * (word[:, 2 * UNITS:] + use * inner[:, 2 * UNITS:]))) - 1
-    return new + keep * (state - new), keep, use, new, inner[:, 2 * UNITS:]
-
-
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def _by_gate(rows: np.ndarray) -> np.ndarray:
+    """Parts of the three gates, one gate after another; halved for the two whose logistic function is taken."""
+    out = np.ascontiguousarray(rows.reshape(len(rows), 3, UNITS).swapaxes(0, 1))
+    out[:2] *= 0.5
+    return out
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
-    powers /= powers.sum(axis=1, keepdims=True)
-    return powers
+def _step(gates: np.ndarray, state: np.ndarray, of_state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One step of all lanes: the new state, and the state's part of the third gate.
+
+    ``gates`` has the words' part of them and becomes: how much of the old state
+    is kept, how much of it is used, and what is new."""
+    inner = state @ of_state
+    logistic, new = gates[:2], gates[2]
+    logistic += inner[:2]
+    # The logistic function of x is half of tanh(x / 2) and 1.
+    np.tanh(logistic, out=logistic)
+    logistic *= 0.5
+    logistic += 0.5
+    new += gates[1] * inner[2]
+    np.tanh(new, out=new)
+    after = state - new
+    after *= gates[0]
+    after += new
+    return after, inner[2]
+
+
+def _powers(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The scores' powers, in place, and the sum of each row."""
+    if len(scores) and (scores.max() > HIGHEST or scores.min() < -HIGHEST):
+        np.clip(scores, -HIGHEST, HIGHEST, out=scores)
+    np.exp(scores, out=scores)
+    return scores, scores @ np.ones(scores.shape[1], np.float32)
+
+
+def _by_class(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """Positions of the targets that have places, class by class, and each class with its part of them."""
+    classes = (targets // WORDS_PER_CLASS).astype(np.uint8)
+    ends = np.cumsum(np.bincount(classes, minlength=CLASSES + 1)).tolist()
+    spans = [(c, slice(begin, end)) for c, (begin, end) in enumerate(zip([0, *ends], ends[:CLASSES])) if end > begin]
+    return np.argsort(classes, kind="stable")[: ends[CLASSES - 1]], spans
 
 
-def _by_class(targets: np.ndarray):
-    """Yield (class, positions of its targets), for classes whose words have places."""
-    classes = (targets // WORDS_PER_CLASS).astype(np.uint8)
-    order = np.argsort(classes, kind="stable")
-    ends = np.cumsum(np.bincount(classes, minlength=CLASSES + 1))
-    for c in range(CLASSES):
-        at = order[ends[c - 1] if c else 0: ends[c]]
-        if len(at):
-            yield c, at
+def _members(own: np.ndarray, spans: list[tuple[int, slice]], member: np.ndarray) -> np.ndarray:
+    """Scores of the words of each state's class."""
+    out = np.empty((len(own), WORDS_PER_CLASS), np.float32)
+    for c, span in spans:
+        np.dot(own[span], member[c], out=out[span])
+    return out
 
 
 def log_probabilities(states: np.ndarray, targets: np.ndarray, weights: Weights) -> np.ndarray:
     """Natural logarithms of the targets' probabilities after these states."""
-    groups = _log_softmax(states @ weights.group + weights.group_bias)
-    out = groups[np.arange(len(targets)), targets // WORDS_PER_CLASS].astype(np.float64)
-    for c, at in _by_class(targets):
-        inside = _log_softmax(states[at] @ weights.member[c] + weights.member_bias[c])
-        out[at] += inside[np.arange(len(at)), targets[at] % WORDS_PER_CLASS]
+    states = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
+
+    def chosen(scores: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        powers, total = _powers(scores)
+        return np.log(powers[np.arange(len(columns)), columns]) - np.log(total)
+
+    out = chosen(states @ weights.group, targets // WORDS_PER_CLASS).astype(np.float64)
+    at, spans = _by_class(targets)
+    out[at] += chosen(_members(states[at], spans, weights.member), targets[at] % WORDS_PER_CLASS)
     return out
 
 
@@ -127,9 +155,10 @@ class Lanes:
 
     def windows(self, steps: int):
         """Yield for each window the positions of its words, step by step for the lanes still running."""
-        for at in range(0, int(self.length[0]) if len(self.length) else 0, steps):
-            running = [int(np.searchsorted(-self.length, -t, "left")) for t in range(at, min(at + steps, int(self.length[0])))]
-            yield [self.begin[:n] + t for t, n in enumerate(running, at)]
+        total = int(self.length[0]) if len(self.length) else 0
+        running = np.searchsorted(-self.length, -np.arange(total), "left").tolist()
+        for at in range(0, total, steps):
+            yield [self.begin[:n] + t for t, n in enumerate(running[at: at + steps], at)]
 
 
 def score(ids: np.ndarray, bounds: np.ndarray, weights: Weights) -> np.ndarray:
@@ -137,15 +166,17 @@ def score(ids: np.ndarray, bounds: np.ndarray, weights: Weights) -> np.ndarray:
     lanes = Lanes(ids, bounds, SCORING_LANES)
     out = np.zeros(len(ids))
     state = np.zeros((len(lanes.length), UNITS), np.float32)
-    with np.errstate(over="ignore"):
-        for window in lanes.windows(SCORING_STEPS):
-            states = []
-            for at in window:
-                state = state[: len(at)] * ~lanes.opens[at, None]
-                state = _step(weights.word[lanes.inputs[at]], state, weights)[0]
-                states.append(state)
-            at = np.concatenate(window)
-            out[lanes.source[at]] = log_probabilities(np.concatenate(states), lanes.targets[at], weights)
+    of_words, of_state = _by_gate(weights.word), _by_gate(weights.state)
+    for window in lanes.windows(SCORING_STEPS):
+        states = []
+        for at in window:
+            state, opens = state[: len(at)], lanes.opens[at]
+            if opens.any():
+                state = state * ~opens[:, None]
+            state, _ = _step(of_words.take(lanes.inputs[at], axis=1), state, of_state)
+            states.append(state)
+        at = np.concatenate(window)
+        out[lanes.source[at]] = log_probabilities(np.concatenate(states), lanes.targets[at], weights)
     return out
 
 
@@ -154,84 +185,100 @@ def train(ids: np.ndarray, bounds: np.ndarray, weights: Weights) -> Weights:
     weights = weights.replaced(weights.flat())
     squares = {f.name: np.full_like(getattr(weights, f.name), 1e-2) for f in fields(weights)}
 
-    def learn(name: str, change: np.ndarray, rows=slice(None)) -> None:
-        """Lower the loss, in steps that shrink where much has been learned."""
-        total = squares[name][rows] + change * change
-        squares[name][rows] = total
-        getattr(weights, name)[rows] -= RATE * change / np.sqrt(total)
+    def learn(name: str, change: np.ndarray, rows: np.ndarray | None = None) -> None:
+        """Lower the loss, in steps that shrink where much has been learned; ``change`` is used up."""
+        total = squares[name] if rows is None else squares[name][rows]
+        step = change * change
+        total += step
+        if rows is not None:
+            squares[name][rows] = total
+        np.sqrt(total, out=step)
+        change *= RATE
+        change /= step
+        values = getattr(weights, name)
+        if rows is None:
+            values -= change
+        else:
+            values[rows] -= change
 
     lanes = Lanes(ids, bounds, TRAINING_LANES)
     state = np.zeros((len(lanes.length), UNITS), np.float32)
-    with np.errstate(over="ignore"):
-        for window in lanes.windows(TRAINING_STEPS):
-            steps, states = [], []
-            for at in window:
-                before = state[: len(at)] * ~lanes.opens[at, None]
-                state, *gates = _step(weights.word[lanes.inputs[at]], before, weights)
-                steps.append((at, before, *gates))
-                states.append(state)
-            at = np.concatenate(window)
-            _learn_window(np.concatenate(states), lanes.targets[at], steps, lanes, weights, learn)
+    for window in lanes.windows(TRAINING_STEPS):
+        state = _learn_window(window, state, lanes, weights, learn)
     return weights
 
 
-def _learn_members(states, targets, pull, share, weights, learn) -> None:
-    """Learn to tell the words of each class apart, and add to ``pull`` what this asks of the states.
+def _learn_outputs(states: np.ndarray, targets: np.ndarray, weights: Weights, learn) -> np.ndarray:
+    """Learn to tell the classes and the words of each apart; what this asks of the states."""
+
+    def errors(scores: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        powers, total = _powers(scores)
+        total *= TRAINING_LANES
+        powers /= total[:, None]
+        powers[np.arange(len(columns)), columns] -= np.float32(1 / TRAINING_LANES)
+        return powers
 
-    Words lie together by class, so only the products are made class by class."""
-    found = list(_by_class(targets))
-    if not found:
-        return
-    classes, at = np.array([c for c, _ in found]), np.concatenate([at for _, at in found])
-    sizes = np.array([len(at) for _, at in found])
-    ends = np.cumsum(sizes)
-    spans = [slice(end - size, end) for end, size in zip(ends, sizes)]
+    groups = errors(states @ weights.group, targets // WORDS_PER_CLASS)
+    pull = groups @ weights.group[:-1].T
+    # Words lie together by class, so only the products are made class by class.
+    at, spans = _by_class(targets)
     own = states[at]
-    inside = np.repeat(weights.member_bias[classes], sizes, axis=0)
-    for c, span in zip(classes, spans):
-        inside[span] += own[span] @ weights.member[c]
-    inside = _softmax(inside)
-    inside[np.arange(len(at)), targets[at] % WORDS_PER_CLASS] -= 1
-    inside *= share
-    back, change = np.empty_like(own), np.empty((len(classes), UNITS, WORDS_PER_CLASS), np.float32)
-    for i, (c, span) in enumerate(zip(classes, spans)):
-        np.matmul(inside[span], weights.member[c].T, out=back[span])
-        np.matmul(own[span].T, inside[span], out=change[i])
+    inside = errors(_members(own, spans, weights.member), targets[at] % WORDS_PER_CLASS)
+    back, change = np.empty((len(at), UNITS), np.float32), np.zeros_like(weights.member)
+    for c, span in spans:
+        part = inside[span]
+        np.dot(part, weights.member[c, :-1].T, out=back[span])
+        np.dot(own[span].T, part, out=change[c])
     pull[at] += back
-    learn("member", change, classes)
-    learn("member_bias", np.add.reduceat(inside, ends - sizes, axis=0), classes)
-
-
-def _learn_window(states, targets, steps, lanes, weights, learn) -> None:
-    share = 1 / np.float32(TRAINING_LANES)
-    groups = _softmax(states @ weights.group + weights.group_bias)
-    groups[np.arange(len(targets)), targets // WORDS_PER_CLASS] -= 1
-    groups *= share
-    pull = groups @ weights.group.T
-    _learn_members(states, targets, pull, share, weights, learn)
+    learn("member", change)
     learn("group", states.T @ groups)
-    learn("group_bias", groups.sum(0))
-
-    inputs, of_words, states_before, of_states = [], [], [], []
+    return pull
+
+
+def _learn_window(window: list, state: np.ndarray, lanes: Lanes, weights: Weights, learn) -> np.ndarray:
+    """Learn from one window of all lanes, which begin it in ``state``; the state after it."""
+    at = np.concatenate(window)
+    ends = np.cumsum([len(step) for step in window]).tolist()
+    spans = [slice(begin, end) for begin, end in zip([0, *ends], ends)]
+    inputs, opens = lanes.inputs[at], lanes.opens[at]
+    opening = np.logical_or.reduceat(opens, [span.start for span in spans]).tolist()
+    gates, of_state = _by_gate(weights.word[inputs]), _by_gate(weights.state)
+    before, inner = np.empty((2, len(at), UNITS), np.float32)
+    states = np.ones((len(at), UNITS + 1), np.float32)
+    for span, opened in zip(spans, opening):
+        state = state[: span.stop - span.start]
+        if opened:
+            state = state * ~opens[span, None]
+        before[span] = state
+        state, inner[span] = _step(gates[:, span], state, of_state)
+        states[span, :UNITS] = state
+
+    pull = _learn_outputs(states, lanes.targets[at], weights, learn)
+
+    # How much each gate's sum changes the state, and then the same for the state's part of it.
+    keep, use, new = gates
+    of_word, free = np.empty((len(at), 3, UNITS), np.float32), 1 - keep
+    np.multiply((before - new) * keep, free, out=of_word[:, 0])
+    np.multiply(free, 1 - new * new, out=of_word[:, 2])
+    np.multiply(of_word[:, 2], inner * use * (1 - use), out=of_word[:, 1])
+    through = of_word.copy()
+    through[:, 2] *= use
+    back = np.ascontiguousarray(weights.state.T)
     later = np.zeros((0, UNITS), np.float32)
-    end = len(states)
-    for at, before, keep, use, new, inner in reversed(steps):
-        change = pull[end - len(at): end]
+    for span, opened in zip(reversed(spans), reversed(opening)):
+        change, part = pull[span], through[span]
         change[: len(later)] += later
-        end -= len(at)
-        of_keep = change * (before - new) * keep * (1 - keep)
-        of_new = change * (1 - keep) * (1 - new * new)
-        of_use = of_new * inner * use * (1 - use)
-        through = np.concatenate([of_keep, of_use, of_new * use], axis=1)
-        later = (change * keep + through @ weights.state.T) * ~lanes.opens[at, None]
-        states_before.append(before)
-        of_states.append(through)
-        inputs.append(lanes.inputs[at])
-        of_words.append(np.concatenate([of_keep, of_use, of_new], axis=1))
-    learn("state", np.clip(np.concatenate(states_before).T @ np.concatenate(of_states), -1, 1))
-    # The changes of each word are added up in one go, once its rows lie together.
-    inputs = np.concatenate(inputs)
-    order = np.argsort(inputs, kind="stable")
-    first = np.flatnonzero(np.diff(inputs[order], prepend=-1))
-    changes = np.add.reduceat(np.concatenate(of_words)[order], first, axis=0)
-    learn("word", np.clip(changes, -1, 1), inputs[order[first]])
+        part *= change[:, None]
+        later = part.reshape(-1, 3 * UNITS) @ back
+        later += change * keep[span]
+        if opened:
+            later *= ~opens[span, None]
+    of_word *= pull[:, None]
+    learn("state", np.clip(before.T @ through.reshape(-1, 3 * UNITS), -1, 1))
+    # The changes of each word are added up in one go, once its rows lie together; as complex numbers, two at once.
+    order = np.argsort(inputs.astype(np.uint16), kind="stable")
+    inputs = inputs[order]
+    first = np.flatnonzero(np.append(True, inputs[1:] != inputs[:-1]))
+    changes = np.add.reduceat(of_word.reshape(-1, 3 * UNITS)[order].view(np.complex64), first, axis=0).view(np.float32)
+    learn("word", np.clip(changes, -1, 1), inputs[first])
+    return state
