@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from startrail.schemas import LANDED_PAYLOADS, RAW_PAYLOADS
-from startrail.sources.store import committed_dirs, format_key, list_dirs
+from startrail.sources.store import committed_dirs, format_key, list_dirs, unsorted_partitions
 
 _LANDING = "landing="
 
@@ -43,7 +43,8 @@ def land_raw(raw: DataFrame, path: str, landing_key: str | None = None) -> None:
     key = landing_key or format_key(datetime.now(timezone.utc).replace(tzinfo=None))
     landed = with_load_date(raw.select(*RAW_PAYLOADS.fieldNames())).hint("rebalance", F.col("load_date"))
     target = f"{path.rstrip('/')}/{_LANDING}{key}-{uuid.uuid4().hex[:12]}"
-    landed.write.mode("errorifexists").partitionBy("load_date").parquet(target)
+    with unsorted_partitions(raw.sparkSession):
+        landed.write.mode("errorifexists").partitionBy("load_date").parquet(target)
 
 
 def landed_paths(spark: SparkSession, path: str) -> dict[str, str]:

@@ -15,7 +15,8 @@ reads and rewrites only the open rows, however long the closed history grows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,29 @@ from pyspark.sql.types import StructType
 
 _PREFIX = "version-"
 
+#: Partitions to which a task writes at once; each open file buffers up to one row group.
+OPEN_PARTITIONS = 4
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within this, partitioned writes put rows into their files as they come.
+
+    Otherwise each task first sorts its rows by partition, for which it holds
+    all of them in memory.  Where a task has rows of more than
+    ``OPEN_PARTITIONS`` partitions, it sorts only what is left from there on.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(OPEN_PARTITIONS))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -95,8 +119,10 @@ def format_key(value) -> str:
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> None:
     writer = df.write.mode("errorifexists").options(**options or {})
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with unsorted_partitions(df.sparkSession):
+            writer.partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
 
 
 class VersionedTable:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startrail.schemas import RAW_PAYLOADS
+from startrail.sources.store import unsorted_partitions
 
 
 def land_stream(spark: SparkSession, feed_path: str, store_path: str, checkpoint: str,
@@ -26,10 +27,11 @@ def land_stream(spark: SparkSession, feed_path: str, store_path: str, checkpoint
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(feed_path))
     landed = stream.select(*RAW_PAYLOADS.fieldNames(), F.to_date("loaded_at").alias("load_date"))
-    query = (landed.writeStream.format("parquet").partitionBy("load_date")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(store_path))
-    query.awaitTermination()
+    with unsorted_partitions(spark):
+        query = (landed.writeStream.format("parquet").partitionBy("load_date")
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start(store_path))
+        query.awaitTermination()
     return read_landed_stream(spark, store_path)
 
 

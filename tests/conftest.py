@@ -15,10 +15,15 @@ from startrail.config import apply_recommended
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{scratch}/events")
     builder = (SparkSession.builder.master("local[*]").appName("startrail-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.eventLog.enabled", "true")
+               .config("spark.eventLog.dir", f"file://{scratch}/events")
+               .config("spark.eventLog.rolling.enabled", "false")
+               .config("spark.eventLog.compress", "false")
                .config("spark.driver.memory", "6g"))
     session = apply_recommended(builder).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

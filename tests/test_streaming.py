@@ -1,5 +1,6 @@
 """Streaming jobs: arrival in landing order, late rows, stops and restarts."""
 
+import json
 import random
 from collections import Counter
 from datetime import datetime, timedelta
@@ -198,3 +199,23 @@ def test_growth_stream_sends_no_repositories_to_every_task(spark, scratch, monke
     process_batch(state, helpers.hits_rows(spark, [hit(1, 4), hit(2, 1)]), 1)     # the last one is late
     assert len(plans) == 4 and not any("Broadcast" in p for p in plans)
     assert {(r.repo_id, r.star_growth) for r in state.report().collect()} == {(1, 2), (2, 1)}
+
+
+def task_ends(spark):
+    """Metrics of all tasks that have ended so far, from the session's event log."""
+    log = f"{spark.conf.get('spark.eventLog.dir').removeprefix('file://')}/{spark.sparkContext.applicationId}.inprogress"
+    with open(log) as lines:
+        return [json.loads(line)["Task Metrics"] for line in lines if line.startswith('{"Event":"SparkListenerTaskEnd"')]
+
+
+def test_landing_does_not_hold_a_task_s_rows_in_memory(spark, scratch):
+    # Made-up payloads of 1 kB, of two dates in turn.
+    rows = spark.range(40000).selectExpr(
+        "id AS payload_id", "1 AS query_id", "'DE' AS topic", "timestamp_ntz'2024-05-16 06:00:00' + make_dt_interval(id % 2) AS loaded_at",
+        "timestamp_ntz'2024-05-18 06:00:00' AS landed_at", "repeat(sha2(string(id), 256), 16) AS payload")
+    rows.coalesce(1).write.parquet(f"{scratch}/feed/arrival-0")
+    before = len(task_ends(spark))
+    landed = land_stream(spark, f"{scratch}/feed/arrival-*", f"{scratch}/raw", f"{scratch}/checkpoint")
+    ended = task_ends(spark)[before:]
+    assert {tuple(r) for r in landed.groupBy("load_date").count().select("count").collect()} == {(20000,)}
+    assert ended and max(m["Peak Execution Memory"] for m in ended) < 10e6
