@@ -87,8 +87,11 @@ def content_tag(df: DataFrame) -> str:
 
 def run_batch(accepted_hits: DataFrame) -> DataFrame:
     """One fingerprinted staging row per repository: lowest query id, then
-    lowest payload id."""
-    one = first_per_key(accepted_hits, ["repo_id"], ["query_id", "payload_id"])
+    lowest payload id.
+
+    A run may be stored in one large file.  Its hits are dealt out by repository
+    before they are sorted, so no task holds a whole run in memory."""
+    one = first_per_key(accepted_hits.repartition("repo_id"), ["repo_id"], ["query_id", "payload_id"])
     return one.withColumn("fingerprint", fingerprint(TRACKED_COLUMNS)).select(*STAGING_COLUMNS)
 
 
@@ -265,6 +268,7 @@ def replay_raw(stores: IngestStores, raw: DataFrame, key: str) -> DataFrame:
     """Rebuild the whole history from every stored raw run (rejects
     quarantined, one row per repository and run) and write it as one version."""
     hits = quarantine_and_accept(stores, raw, key)
-    observations = first_per_key(hits, ["repo_id", "loaded_at"], ["query_id", "payload_id"])
+    # Dealt out by repository before any sort, as in ``run_batch``; the replay needs them so anyway.
+    observations = first_per_key(hits.repartition("repo_id"), ["repo_id", "loaded_at"], ["query_id", "payload_id"])
     stores.history.write_full(replay_history(observations), key)
     return stores.history.read()

@@ -219,3 +219,17 @@ def test_landing_does_not_hold_a_task_s_rows_in_memory(spark, scratch):
     ended = task_ends(spark)[before:]
     assert {tuple(r) for r in landed.groupBy("load_date").count().select("count").collect()} == {(20000,)}
     assert ended and max(m["Peak Execution Memory"] for m in ended) < 10e6
+
+
+def test_a_run_in_one_file_is_not_sorted_by_one_task(spark, scratch):
+    # Made-up hits of 1 kB, each repository found by two queries.
+    spark.range(100000).selectExpr(
+        "id AS payload_id", "id DIV 2 AS repo_id", "int(id % 2) AS query_id", "'a' AS name",
+        "repeat(sha2(string(id), 256), 16) AS description", "'SQL' AS language", "id AS stars", "'DE' AS topic",
+        "timestamp_ntz'2024-05-16 06:00:00' AS loaded_at", "timestamp_ntz'2024-05-16 06:00:00' AS landed_at",
+    ).coalesce(1).write.parquet(f"{scratch}/run")
+    before = len(task_ends(spark))
+    found = run_batch(spark.read.parquet(f"{scratch}/run")).agg(F.count("*"), F.sum("stars")).first()
+    ended = task_ends(spark)[before:]
+    assert tuple(found) == (50000, sum(range(0, 100000, 2)))
+    assert ended and max(m["Peak Execution Memory"] for m in ended) < 70e6
