@@ -114,11 +114,10 @@ def _texts(batches: Iterator[pa.RecordBatch], words: np.ndarray, values: list[np
 
     for batch in batches:
         for piece in split_words(batch.column(1), WHITE_SPACE, fold_case=True):
-            # Every text is followed by its end; its values stand before those of unknown words.
+            # Every text is followed by its end; its values stand before those of unknown words, which are the last.
             after = piece.bounds[1:]
-            at = places.find(piece.hash)
-            found = [np.insert(v, after, v0) for v, v0 in zip(
-                [piece.hash, *[v[at] for v in values]], [U64(0), *[v[-2] for v in values]])]
+            at = np.insert(places.find(piece.hash), after, -2)
+            found = [np.insert(piece.hash, after, U64(0)), *[v[at] for v in values]]
             rows.append(batch.column(0).slice(piece.first_text, piece.texts))
             sizes.append(np.diff(piece.bounds) + 1)
             parts.append(found)
@@ -217,25 +216,25 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     no rows.  A model of no training text gives every word the same probability.
     """
     spark = docs.sparkSession
-    end = bool(model.ends)
+    end, total, others = bool(model.ends), model.total, model.others
+    # Logarithms of the known words' shares: in all words, and in those without a place for the words that have none.
+    places = np.append(model.places, [0 if end else PLACES, PLACES])
+    of_all, of_others = (np.append(np.log10((np.append(model.counts, model.ends) + 0.5) / whole), 0) for whole in (total, others))
     table = spark.sparkContext.broadcast((
-        model.words, [np.concatenate([model.counts, [model.ends, 0]]), np.append(model.places, [0 if end else PLACES, PLACES]),
-                      np.append(np.zeros(len(model.words), bool), [False, True])]))
+        model.words, [of_all, np.where(places == PLACES, of_others, 0), places, np.arange(len(places)) == len(places) - 1]))
     weights = spark.sparkContext.broadcast(model.weights)
-    total, others = model.total, model.others
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for doc_ids, bounds, (hashes, counts, ids, rest) in _texts(batches, *table.value):
-            first = bounds[:-1]
+        for doc_ids, bounds, (hashes, base, inside, ids, rest) in _texts(batches, *table.value):
+            first, sizes = bounds[:-1], np.diff(bounds)
             added = lambda values: np.add.reduceat(values, first)
-            base = np.where(rest, 0, np.log10((counts + 0.5) / total))
-            found = score(ids, bounds, weights.value) / np.log(10)
-            found += np.where((ids == PLACES) & ~rest, np.log10((counts + 0.5) / others), 0)
+            found = score(ids, bounds, weights.value) / np.log(10) + inside
+            unknown = added(rest.astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(first))), doc_ids, pa.array(np.diff(bounds)),
-                 pa.array(added((counts > 0).astype(np.int64))), pa.array(added(base)), pa.array(added(found)),
-                 lists(signed(hashes[rest]), added(rest.astype(np.int64)))],
+                [pa.array(np.arange(row, row + len(first))), doc_ids, pa.array(sizes),
+                 pa.array(sizes - unknown - (not end)), pa.array(added(base)), pa.array(added(found)),
+                 lists(signed(hashes[rest]), unknown)],
                 names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "rest"])
             row += len(first)
 

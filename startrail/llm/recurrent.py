@@ -12,6 +12,7 @@ the network.  Before training, it predicts exactly the words' frequencies.
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from heapq import heapreplace
 
 import numpy as np
 
@@ -25,10 +26,14 @@ PLACES = CLASSES * WORDS_PER_CLASS
 TRAINING_STEPS, SCORING_STEPS = 16, 32
 TRAINING_LANES, SCORING_LANES = 64, 512
 RATE = 0.1
-
+#: Weights changed at once, few enough for the processor's cache.
+PART = 1 << 15
+#: Rows of a class up to which it is multiplied together with others.
+ROOM = 8
 
 #: Outside these limits, scores of classes and words count as the limit, which keeps their powers finite.
 HIGHEST = np.float32(80)
+HALF = np.array(0.5, np.float32)
 
 
 @dataclass
@@ -63,8 +68,8 @@ class Weights:
 
 def _by_gate(rows: np.ndarray) -> np.ndarray:
     """Parts of the three gates, one gate after another; halved for the two whose logistic function is taken."""
-    out = np.ascontiguousarray(rows.reshape(len(rows), 3, UNITS).swapaxes(0, 1))
-    out[:2] *= 0.5
+    out = np.ascontiguousarray(rows.reshape(*rows.shape[:-1], 3, UNITS).swapaxes(-3, -2))
+    out[..., :2, :, :] *= HALF
     return out
 
 
@@ -78,12 +83,12 @@ def _step(gates: np.ndarray, state: np.ndarray, of_state: np.ndarray) -> tuple[n
     logistic += inner[:2]
     # The logistic function of x is half of tanh(x / 2) and 1.
     np.tanh(logistic, out=logistic)
-    logistic *= 0.5
-    logistic += 0.5
-    new += gates[1] * inner[2]
+    logistic *= HALF
+    logistic += HALF
+    new += logistic[1] * inner[2]
     np.tanh(new, out=new)
     after = state - new
-    after *= gates[0]
+    after *= logistic[0]
     after += new
     return after, inner[2]
 
@@ -96,20 +101,44 @@ def _powers(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return scores, scores @ np.ones(scores.shape[1], np.float32)
 
 
-def _by_class(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
-    """Positions of the targets that have places, class by class, and each class with its part of them."""
-    classes = (targets // WORDS_PER_CLASS).astype(np.uint8)
-    ends = np.cumsum(np.bincount(classes, minlength=CLASSES + 1)).tolist()
-    spans = [(c, slice(begin, end)) for c, (begin, end) in enumerate(zip([0, *ends], ends[:CLASSES])) if end > begin]
-    return np.argsort(classes, kind="stable")[: ends[CLASSES - 1]], spans
+class _ByClass:
+    """Products with the weights of each target's class, for the targets that have places.
 
+    ``at`` has these targets' positions, class by class, which is the order of all rows here.
+    """
 
-def _members(own: np.ndarray, spans: list[tuple[int, slice]], member: np.ndarray) -> np.ndarray:
-    """Scores of the words of each state's class."""
-    out = np.empty((len(own), WORDS_PER_CLASS), np.float32)
-    for c, span in spans:
-        np.dot(own[span], member[c], out=out[span])
-    return out
+    def __init__(self, targets: np.ndarray):
+        classes = (targets // WORDS_PER_CLASS).astype(np.uint8)
+        sizes = np.bincount(classes, minlength=CLASSES + 1)[:CLASSES]
+        ends = np.cumsum(sizes)
+        begin = ends - sizes
+        self.at = np.argsort(classes, kind="stable")[: ends[-1]]
+        # Classes with few rows get room for ROOM each and are multiplied in one go.
+        few = sizes <= ROOM
+        self.large = [(c, slice(begin[c], ends[c])) for c in np.flatnonzero(~few).tolist()]
+        self.rows = np.flatnonzero(np.repeat(few, sizes))
+        self.room = self.rows + np.repeat((np.arange(CLASSES) * ROOM - begin)[few], sizes[few])
+
+    def _spread(self, values: np.ndarray) -> np.ndarray:
+        out = np.zeros((CLASSES * ROOM, values.shape[1]), np.float32)
+        out[self.room] = values.take(self.rows, axis=0)
+        return out.reshape(CLASSES, ROOM, -1)
+
+    def times(self, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each row times the weights of its class."""
+        out = np.empty((len(values), weights.shape[2]), np.float32)
+        if len(self.rows):
+            out[self.rows] = (self._spread(values) @ weights).reshape(-1, weights.shape[2]).take(self.room, axis=0)
+        for c, span in self.large:
+            np.dot(values[span], weights[c], out=out[span])
+        return out
+
+    def added(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each class, the products of its rows' values on the left and on the right, added up."""
+        out = self._spread(left).swapaxes(1, 2) @ self._spread(right)
+        for c, span in self.large:
+            np.dot(left[span].T, right[span], out=out[c])
+        return out
 
 
 def log_probabilities(states: np.ndarray, targets: np.ndarray, weights: Weights) -> np.ndarray:
@@ -121,8 +150,8 @@ def log_probabilities(states: np.ndarray, targets: np.ndarray, weights: Weights)
         return np.log(powers[np.arange(len(columns)), columns]) - np.log(total)
 
     out = chosen(states @ weights.group, targets // WORDS_PER_CLASS).astype(np.float64)
-    at, spans = _by_class(targets)
-    out[at] += chosen(_members(states[at], spans, weights.member), targets[at] % WORDS_PER_CLASS)
+    own = _ByClass(targets)
+    out[own.at] += chosen(own.times(states[own.at], weights.member), targets[own.at] % WORDS_PER_CLASS)
     return out
 
 
@@ -136,10 +165,14 @@ class Lanes:
     def __init__(self, ids: np.ndarray, bounds: np.ndarray, lanes: int):
         sizes = np.diff(bounds)
         lanes = max(1, min(lanes, len(sizes)))
-        # Dealt there and back by length, lanes differ by little more than one text.
+        # Every text, the longest first, goes to the lane with the fewest words.
         by_size = np.argsort(-sizes, kind="stable")
-        turn = np.arange(len(sizes))
-        lane = np.where(turn // lanes % 2, lanes - 1 - turn % lanes, turn % lanes)
+        filled, lane = [(0, k) for k in range(lanes)], []
+        for size in sizes[by_size].tolist():
+            words, k = filled[0]
+            heapreplace(filled, (words + size, k))
+            lane.append(k)
+        lane = np.array(lane, np.int64)
         total = np.bincount(lane, sizes[by_size], lanes).astype(np.int64)
         place = np.argsort(np.argsort(-total, kind="stable"))
         texts = by_size[np.argsort(place[lane], kind="stable")]
@@ -154,11 +187,13 @@ class Lanes:
         self.inputs = np.where(self.opens, 0, np.roll(self.targets, 1))
 
     def windows(self, steps: int):
-        """Yield for each window the positions of its words, step by step for the lanes still running."""
+        """Yield for each window the positions of its words, a row for each step and a column for each lane
+        still running, and whether these are words of the lane, which may end within the window."""
         total = int(self.length[0]) if len(self.length) else 0
-        running = np.searchsorted(-self.length, -np.arange(total), "left").tolist()
-        for at in range(0, total, steps):
-            yield [self.begin[:n] + t for t, n in enumerate(running[at: at + steps], at)]
+        for first in range(0, total, steps):
+            step = np.arange(first, min(first + steps, total))[:, None]
+            running = int(np.searchsorted(-self.length, -first, "left"))
+            yield np.minimum(self.begin[:running] + step, len(self.inputs) - 1), step < self.length[:running]
 
 
 def score(ids: np.ndarray, bounds: np.ndarray, weights: Weights) -> np.ndarray:
@@ -167,44 +202,52 @@ def score(ids: np.ndarray, bounds: np.ndarray, weights: Weights) -> np.ndarray:
     out = np.zeros(len(ids))
     state = np.zeros((len(lanes.length), UNITS), np.float32)
     of_words, of_state = _by_gate(weights.word), _by_gate(weights.state)
-    for window in lanes.windows(SCORING_STEPS):
-        states = []
-        for at in window:
-            state, opens = state[: len(at)], lanes.opens[at]
-            if opens.any():
-                state = state * ~opens[:, None]
-            state, _ = _step(of_words.take(lanes.inputs[at], axis=1), state, of_state)
-            states.append(state)
-        at = np.concatenate(window)
-        out[lanes.source[at]] = log_probabilities(np.concatenate(states), lanes.targets[at], weights)
+    for at, runs in lanes.windows(SCORING_STEPS):
+        inputs, opens = lanes.inputs[at], lanes.opens[at]
+        states = np.empty((*at.shape, UNITS), np.float32)
+        state = state[: at.shape[1]]
+        for t, opened in enumerate(opens.any(1).tolist()):
+            if opened:
+                state = state * ~opens[t, :, None]
+            state, _ = _step(of_words.take(inputs[t], axis=1), state, of_state)
+            states[t] = state
+        at = at[runs]
+        out[lanes.source[at]] = log_probabilities(states[runs], lanes.targets[at], weights)
     return out
 
 
+def _lower(values: np.ndarray, total: np.ndarray, change: np.ndarray) -> None:
+    """Lower the loss, in steps that shrink where much has been learned, as the squares in ``total`` tell."""
+    step = change * change
+    total += step
+    np.sqrt(total, out=step)
+    change *= RATE
+    change /= step
+    values -= change
+
+
 def train(ids: np.ndarray, bounds: np.ndarray, weights: Weights) -> Weights:
     """Weights after one pass over these texts, by truncated backpropagation."""
     weights = weights.replaced(weights.flat())
     squares = {f.name: np.full_like(getattr(weights, f.name), 1e-2) for f in fields(weights)}
 
     def learn(name: str, change: np.ndarray, rows: np.ndarray | None = None) -> None:
-        """Lower the loss, in steps that shrink where much has been learned; ``change`` is used up."""
-        total = squares[name] if rows is None else squares[name][rows]
-        step = change * change
-        total += step
-        if rows is not None:
-            squares[name][rows] = total
-        np.sqrt(total, out=step)
-        change *= RATE
-        change /= step
-        values = getattr(weights, name)
+        """Change the weights of this name, or some rows of them, against ``change``, which is used up."""
+        values, total = getattr(weights, name), squares[name]
         if rows is None:
-            values -= change
+            size = max(1, PART // change[0].size)
+            for at in range(0, len(change), size):
+                part = slice(at, at + size)
+                _lower(values[part], total[part], change[part])
         else:
-            values[rows] -= change
+            some, seen = values.take(rows, axis=0), total.take(rows, axis=0)
+            _lower(some, seen, change)
+            values[rows], total[rows] = some, seen
 
     lanes = Lanes(ids, bounds, TRAINING_LANES)
     state = np.zeros((len(lanes.length), UNITS), np.float32)
-    for window in lanes.windows(TRAINING_STEPS):
-        state = _learn_window(window, state, lanes, weights, learn)
+    for at, runs in lanes.windows(TRAINING_STEPS):
+        state = _learn_window(at, runs, state[: at.shape[1]], lanes, weights, learn)
     return weights
 
 
@@ -220,65 +263,75 @@ def _learn_outputs(states: np.ndarray, targets: np.ndarray, weights: Weights, le
 
     groups = errors(states @ weights.group, targets // WORDS_PER_CLASS)
     pull = groups @ weights.group[:-1].T
-    # Words lie together by class, so only the products are made class by class.
-    at, spans = _by_class(targets)
-    own = states[at]
-    inside = errors(_members(own, spans, weights.member), targets[at] % WORDS_PER_CLASS)
-    back, change = np.empty((len(at), UNITS), np.float32), np.zeros_like(weights.member)
-    for c, span in spans:
-        part = inside[span]
-        np.dot(part, weights.member[c, :-1].T, out=back[span])
-        np.dot(own[span].T, part, out=change[c])
-    pull[at] += back
-    learn("member", change)
+    by_class = _ByClass(targets)
+    own = states.take(by_class.at, axis=0)
+    inside = errors(by_class.times(own, weights.member), targets[by_class.at] % WORDS_PER_CLASS)
+    pull[by_class.at] += by_class.times(inside, weights.member[:, :-1].swapaxes(1, 2))
+    learn("member", by_class.added(own, inside))
     learn("group", states.T @ groups)
     return pull
 
 
-def _learn_window(window: list, state: np.ndarray, lanes: Lanes, weights: Weights, learn) -> np.ndarray:
+def _learn_window(at: np.ndarray, runs: np.ndarray, state: np.ndarray, lanes: Lanes, weights: Weights,
+                  learn) -> np.ndarray:
     """Learn from one window of all lanes, which begin it in ``state``; the state after it."""
-    at = np.concatenate(window)
-    ends = np.cumsum([len(step) for step in window]).tolist()
-    spans = [slice(begin, end) for begin, end in zip([0, *ends], ends)]
     inputs, opens = lanes.inputs[at], lanes.opens[at]
-    opening = np.logical_or.reduceat(opens, [span.start for span in spans]).tolist()
-    gates, of_state = _by_gate(weights.word[inputs]), _by_gate(weights.state)
-    before, inner = np.empty((2, len(at), UNITS), np.float32)
-    states = np.ones((len(at), UNITS + 1), np.float32)
-    for span, opened in zip(spans, opening):
-        state = state[: span.stop - span.start]
+    opening = opens.any(1).tolist()
+    gates, of_state = _by_gate(weights.word.take(inputs, axis=0)), _by_gate(weights.state)
+    before, inner = np.empty((2, *at.shape, UNITS), np.float32)
+    states = np.ones((*at.shape, UNITS + 1), np.float32)
+    for t, opened in enumerate(opening):
         if opened:
-            state = state * ~opens[span, None]
-        before[span] = state
-        state, inner[span] = _step(gates[:, span], state, of_state)
-        states[span, :UNITS] = state
-
-    pull = _learn_outputs(states, lanes.targets[at], weights, learn)
-
-    # How much each gate's sum changes the state, and then the same for the state's part of it.
-    keep, use, new = gates
-    of_word, free = np.empty((len(at), 3, UNITS), np.float32), 1 - keep
-    np.multiply((before - new) * keep, free, out=of_word[:, 0])
-    np.multiply(free, 1 - new * new, out=of_word[:, 2])
-    np.multiply(of_word[:, 2], inner * use * (1 - use), out=of_word[:, 1])
-    through = of_word.copy()
-    through[:, 2] *= use
+            state = state * ~opens[t, :, None]
+        before[t] = state
+        state, inner[t] = _step(gates[t], state, of_state)
+        states[t, :, :UNITS] = state
+
+    # Nothing is asked of a lane's states after its end, so nothing is learned from them.
+    if runs.all():
+        pull = _learn_outputs(states.reshape(-1, UNITS + 1), lanes.targets[at.reshape(-1)], weights, learn).reshape(before.shape)
+    else:
+        pull = np.zeros_like(before)
+        pull[runs] = _learn_outputs(states[runs], lanes.targets[at[runs]], weights, learn)
+
+    # How much the state's part of each gate changes the state.
+    keep, use, new = gates.swapaxes(0, 1)
+    free, change = 1 - keep, np.empty((*at.shape, 3, UNITS), np.float32)
+    np.multiply((before - new) * keep, free, out=change[:, :, 0])
+    of_new = free * (1 - new * new)
+    through = of_new * use
+    np.multiply(through, inner * (1 - use), out=change[:, :, 1])
+    change[:, :, 2] = through
     back = np.ascontiguousarray(weights.state.T)
-    later = np.zeros((0, UNITS), np.float32)
-    for span, opened in zip(reversed(spans), reversed(opening)):
-        change, part = pull[span], through[span]
-        change[: len(later)] += later
-        part *= change[:, None]
+    later = np.zeros_like(state)
+    for t in reversed(range(len(at))):
+        asked, part = pull[t], change[t]
+        asked += later
+        part *= asked[:, None]
         later = part.reshape(-1, 3 * UNITS) @ back
-        later += change * keep[span]
-        if opened:
-            later *= ~opens[span, None]
-    of_word *= pull[:, None]
-    learn("state", np.clip(before.T @ through.reshape(-1, 3 * UNITS), -1, 1))
-    # The changes of each word are added up in one go, once its rows lie together; as complex numbers, two at once.
-    order = np.argsort(inputs.astype(np.uint16), kind="stable")
-    inputs = inputs[order]
-    first = np.flatnonzero(np.append(True, inputs[1:] != inputs[:-1]))
-    changes = np.add.reduceat(of_word.reshape(-1, 3 * UNITS)[order].view(np.complex64), first, axis=0).view(np.float32)
-    learn("word", np.clip(changes, -1, 1), inputs[first])
+        later += asked * keep[t]
+        if opening[t]:
+            later *= ~opens[t, :, None]
+    rows = change.reshape(-1, 3 * UNITS)
+    learn("state", np.clip(before.reshape(-1, UNITS).T @ rows, -1, 1))
+    # The word's part of the last gate is not weighed by how much of the state is used.
+    np.multiply(of_new, pull, out=change[:, :, 2])
+    words, changes = _added_by_word(inputs.reshape(-1), rows)
+    learn("word", np.clip(changes, -1, 1), words)
     return state
+
+
+def _added_by_word(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word once, and the sum of its rows."""
+    order = np.argsort(words.astype(np.uint16), kind="stable")
+    words = words[order]
+    first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+    sizes = np.diff(first, append=len(words))
+    out = rows.take(order[first], axis=0)
+    # Only rows of repeated words are added up, once they lie together; as complex numbers, two at once.
+    several = sizes > 1
+    if several.any():
+        together = rows.take(order[np.repeat(several, sizes)], axis=0).view(np.complex64)
+        begin = np.cumsum(sizes[several]) - sizes[several]
+        out[several] = np.add.reduceat(together, begin, axis=0).view(np.float32)
+    return words[first], out

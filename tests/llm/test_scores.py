@@ -124,6 +124,18 @@ def test_network_learns_order_and_its_probabilities_sum_to_one():
     assert abs(chances.sum() - 1) < 1e-3
 
 
+def test_lanes_end_together_whatever_the_lengths_of_texts():
+    rng = np.random.default_rng(4)
+    sizes = np.concatenate([(rng.pareto(1.5, 300) * 50).astype(int).clip(2, 1500), np.ones(500, int)])
+    rng.shuffle(sizes)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    lanes = recurrent.Lanes(np.arange(bounds[-1]), bounds, 8)
+    assert lanes.length[0] - lanes.length[-1] <= 1
+    assert sorted(lanes.source) == list(range(bounds[-1])) and lanes.opens.sum() == len(sizes)
+    read = [at[runs] for at, runs in lanes.windows(16)]
+    assert sorted(np.concatenate(read)) == list(range(bounds[-1]))
+
+
 def test_network_learns_from_every_training_document(spark):
     rng = random.Random(3)
     rows = [(n, " ".join(f"w{rng.randrange(50)}" for _ in range(rng.randrange(6)))) for n in range(2600)]
